@@ -10,9 +10,9 @@ of distinct undirected pairs ``(u, v)`` with ``u > v``. Each round is a few
 aggregates and equi-joins on the vertex key, so it never builds neighbour
 lists: a hub vertex is absorbed by partial aggregation and the adaptive
 skew-join split. The number of rounds grows polylogarithmically with the
-graph, not with its diameter. Every round is checkpointed to the session's
-checkpoint folder so the lineage stays short and a lost executor only
-recomputes the current round. The loop stops at a star forest, where every
+graph, not with its diameter. Every round is written as a table under the
+session's checkpoint folder, so the lineage stays short and a lost executor
+only recomputes the current round. The loop stops at a star forest, where every
 pair points from a vertex to its component's smallest id.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgraph import config
-from marketgraph.session import checkpoint_dir
+from marketgraph.session import scratch_dir
 
 
 def undirected_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -57,23 +57,33 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(pairs: DataFrame) -> bool:
-    """True when every vertex points to one root and no root points further."""
+    """True when every vertex points to one root and no root points further (one job)."""
     per_vertex = pairs.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    if not per_vertex.where(F.col("n") > 1).isEmpty():
-        return False
-    pointers = per_vertex.select(F.col("u").alias("v"))
-    return pairs.join(pointers, "v", "left_semi").isEmpty()
+    forked = per_vertex.where(F.col("n") > 1).select(F.lit(1).alias("bad"))
+    chained = pairs.join(per_vertex.select(F.col("u").alias("v")), "v", "left_semi").select(F.lit(1).alias("bad"))
+    return forked.unionByName(chained).isEmpty()
+
+
+def _materialize(df: DataFrame, folder: str, step: int) -> DataFrame:
+    """Write one round's pairs to the shared scratch folder and read them back: the lineage ends here."""
+    path = f"{folder}/round-{step:03d}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def component_pointers(pairs: DataFrame, max_rounds: int = config.MAX_COMPONENT_ROUNDS) -> DataFrame:
-    """Run the rounds to convergence; returns ``(u, v)``: vertex ``u`` belongs to root ``v``."""
-    spark = pairs.sparkSession
-    checkpoint_dir(spark)
-    current = pairs.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    """Run the rounds to convergence; returns ``(u, v)``: vertex ``u`` belongs to root ``v``.
+
+    Each round's result is written as a table under the session's
+    checkpoint folder, so a lost executor recomputes at most one round and
+    the plan of the next round starts from a plain scan.
+    """
+    folder = scratch_dir(pairs.sparkSession, "components")
+    current = _materialize(pairs, folder, 0)
+    for step in range(1, max_rounds + 1):
         if _is_star_forest(current):
             return current
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = _materialize(_small_star(_large_star(current)), folder, step)
     if _is_star_forest(current):
         return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -52,7 +52,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def local_session(app_name: str = "marketgraph", cores: int | str = "*", shuffle_partitions: int = 8,
-                  **conf: str) -> SparkSession:
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, adaptive execution, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -64,8 +64,8 @@ def local_session(app_name: str = "marketgraph", cores: int | str = "*", shuffle
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

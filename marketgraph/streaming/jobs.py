@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from marketgraph import config
 from marketgraph.functions.money import exact_price, rounded_mean, rounded_total
@@ -38,7 +38,8 @@ from marketgraph.operators import components as cc
 from marketgraph.operators import graph as g
 from marketgraph.operators.windows import APPROX_RSD, window_column
 from marketgraph.sources import json_lines as jl
-from marketgraph.sources.events import valid_events
+from marketgraph.sources.events import LISTING_EVENTS_SCHEMA, valid_events
+from marketgraph.sources.snapshots import METRIC_SNAPSHOT_SCHEMA
 from marketgraph.streaming.sinks import BatchTables
 
 VERTEX_SCHEMA = StructType([StructField("id", StringType()), StructField("type", StringType()),
@@ -48,6 +49,22 @@ EDGE_SCHEMA = StructType([StructField("src", StringType()), StructField("dst", S
 DEGREE_SCHEMA = StructType([StructField("id", StringType()), StructField("in_degree", LongType()),
                             StructField("out_degree", LongType()), StructField("degree", LongType())])
 COMPONENT_SCHEMA = StructType([StructField("id", StringType()), StructField("component", StringType())])
+METRIC_SCHEMA = StructType([f for f in METRIC_SNAPSHOT_SCHEMA.fields if f.name != "batch_id"])
+EVENT_ROW_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", IntegerType())]
+                              + [f for f in LISTING_EVENTS_SCHEMA.fields if f.name not in ("source_file", "arrival_time")])
+QUARANTINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", IntegerType()),
+                                StructField("line", StringType()), StructField("reason", StringType())])
+
+# Schema of each table the jobs write, for readers of the committed output.
+OUTPUT_SCHEMAS = {
+    "metrics": METRIC_SCHEMA, "vertices": VERTEX_SCHEMA, "edges": EDGE_SCHEMA, "degrees": DEGREE_SCHEMA,
+    "components": COMPONENT_SCHEMA, "events": EVENT_ROW_SCHEMA, "quarantine": QUARANTINE_SCHEMA,
+}
+
+
+def read_output(spark: SparkSession, output_root: str, table: str) -> DataFrame:
+    """Committed rows of one output table of a job, with their ``batch_id``."""
+    return BatchTables(output_root).read(spark, table, OUTPUT_SCHEMAS[table])
 
 
 @contextlib.contextmanager
@@ -70,15 +87,20 @@ def _query_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
 # watermark move never creates an extra, empty batch.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# The metrics query has a single stateful operator. Without multi-operator mode
+# Spark judges late rows by the current batch's watermark (the latest event time
+# of all earlier batches, minus the delay) instead of the one before it.
+_SINGLE_STATEFUL = {**_QUERY_SETTINGS, "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str,
-           trigger: dict | None, name: str | None) -> StreamingQuery:
+           trigger: dict | None, name: str | None, settings: dict[str, str] = _QUERY_SETTINGS) -> StreamingQuery:
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"processingTime": config.TRIGGER_INTERVAL}))
-    with _query_conf(df.sparkSession, _QUERY_SETTINGS):
+    with _query_conf(df.sparkSession, settings):
         return writer.start()
 
 
@@ -131,7 +153,8 @@ def start_metrics(events: DataFrame, output_root: str, checkpoint: str, exact: b
         finally:
             kept.unpersist()
 
-    return _start(metrics_aggregate(events, exact), write_batch, checkpoint, "update", trigger, name)
+    return _start(metrics_aggregate(events, exact), write_batch, checkpoint, "update", trigger, name,
+                  _SINGLE_STATEFUL)
 
 
 def _write_graph_tables(tables: BatchTables, batch_id: int, vertices: DataFrame, edges: DataFrame,

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marketgraph import config
 from marketgraph.functions.calendar import utc_day, utc_hour_start
 from marketgraph.functions.money import exact_price, rounded_mean, rounded_total
+from marketgraph.functions.sketches import approx_distinct
 from marketgraph.operators.summaries import ranked_top
-from marketgraph.operators.windows import APPROX_RSD
 
 
 def _is(action: str) -> Column:
@@ -131,9 +131,9 @@ def daily_active_users_approx(events: DataFrame) -> DataFrame:
     """Per UTC day: events and sketched distinct users, sellers and listings."""
     return events.groupBy(utc_day(F.col("event_time")).alias("event_day")).agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.approx_count_distinct("user_id", APPROX_RSD).alias("users_approx"),
-        F.approx_count_distinct("seller_id", APPROX_RSD).alias("sellers_approx"),
-        F.approx_count_distinct("product_id", APPROX_RSD).alias("listings_approx"),
+        approx_distinct("user_id").alias("users_approx"),
+        approx_distinct("seller_id").alias("sellers_approx"),
+        approx_distinct("product_id").alias("listings_approx"),
     )
 
 
@@ -141,7 +141,7 @@ def city_unique_users_approx(events: DataFrame) -> DataFrame:
     """Per UTC day and reported city: events and sketched distinct users."""
     return events.groupBy(utc_day(F.col("event_time")).alias("event_day"), "user_city").agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.approx_count_distinct("user_id", APPROX_RSD).alias("users_approx"),
+        approx_distinct("user_id").alias("users_approx"),
     )
 
 
@@ -150,7 +150,7 @@ def seller_reach_approx(events: DataFrame) -> DataFrame:
     return events.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("action_count"),
         F.count_distinct("product_id").alias("listing_count"),
-        F.approx_count_distinct("user_id", APPROX_RSD).alias("users_approx"),
+        approx_distinct("user_id").alias("users_approx"),
     )
 
 

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from marketgraph import config
 from marketgraph.functions.money import exact_price, rounded_mean, rounded_total
+from marketgraph.functions.sketches import approx_distinct
 from marketgraph.operators import components as cc
 from marketgraph.operators import graph as g
 from marketgraph.operators.ordering import exclusive_running_max, sequence_numbers
-from marketgraph.operators.windows import APPROX_RSD, window_column
+from marketgraph.operators.windows import window_column
 from marketgraph.sources.events import is_valid
 
 GROUP = ["window_start", "product_cat", "action_type"]
@@ -97,8 +98,8 @@ def stream_window_metrics(events: DataFrame, exact: bool = False,
                     F.count_distinct("seller_id").alias("active_sellers")]
         names = ["unique_users", "active_sellers"]
     else:
-        distinct = [F.approx_count_distinct("user_id", APPROX_RSD).alias("unique_users_approx"),
-                    F.approx_count_distinct("seller_id", APPROX_RSD).alias("active_sellers_approx")]
+        distinct = [approx_distinct("user_id").alias("unique_users_approx"),
+                    approx_distinct("seller_id").alias("active_sellers_approx")]
         names = ["unique_users_approx", "active_sellers_approx"]
     grouped = acc.groupBy(*GROUP).agg(
         F.max("window_end").alias("window_end"),

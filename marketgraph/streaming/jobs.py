@@ -10,7 +10,7 @@ readers only see committed attempts.
 
 - Metrics: valid events, a watermark on event time, sliding windows, update
   mode. Each micro-batch writes the running values of the groups it
-  changed. Distinct users and sellers are HyperLogLog++ sketches, or exact
+  changed. Distinct users and sellers are HLL sketch estimates, or exact
   sets with ``exact=True`` (state then grows with the distinct values).
 - Graph: no watermark, every valid event counts. ``scope="batch"`` rebuilds
   the graph of each micro-batch; ``scope="cumulative"`` grows one graph
@@ -34,9 +34,10 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from marketgraph import config
 from marketgraph.functions.money import exact_price, rounded_mean, rounded_total
+from marketgraph.functions.sketches import approx_distinct
 from marketgraph.operators import components as cc
 from marketgraph.operators import graph as g
-from marketgraph.operators.windows import APPROX_RSD, window_column
+from marketgraph.operators.windows import window_column
 from marketgraph.sources import json_lines as jl
 from marketgraph.sources.events import LISTING_EVENTS_SCHEMA, valid_events
 from marketgraph.sources.snapshots import METRIC_SNAPSHOT_SCHEMA
@@ -112,8 +113,8 @@ def metrics_aggregate(events: DataFrame, exact: bool = False, delay: str = confi
         distinct = [F.size(F.collect_set("user_id")).cast("long").alias("unique_users"),
                     F.size(F.collect_set("seller_id")).cast("long").alias("active_sellers")]
     else:
-        distinct = [F.approx_count_distinct("user_id", APPROX_RSD).alias("unique_users"),
-                    F.approx_count_distinct("seller_id", APPROX_RSD).alias("active_sellers")]
+        distinct = [approx_distinct("user_id").alias("unique_users"),
+                    approx_distinct("seller_id").alias("active_sellers")]
     grouped = (
         valid_events(events)
         .withWatermark("event_time", delay)

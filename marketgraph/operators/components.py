@@ -76,16 +76,15 @@ def component_pointers(pairs: DataFrame, max_rounds: int = config.MAX_COMPONENT_
 
     Each round's result is written as a table under the session's
     checkpoint folder, so a lost executor recomputes at most one round and
-    the plan of the next round starts from a plain scan.
+    the plan of the next round starts from a plain scan. A star forest is a
+    fixed point of both rounds, so the first round runs unconditionally.
     """
     folder = scratch_dir(pairs.sparkSession, "components")
-    current = _materialize(pairs, folder, 0)
+    current = pairs
     for step in range(1, max_rounds + 1):
+        current = _materialize(_small_star(_large_star(current)), folder, step)
         if _is_star_forest(current):
             return current
-        current = _materialize(_small_star(_large_star(current)), folder, step)
-    if _is_star_forest(current):
-        return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

@@ -32,6 +32,7 @@ from marketgraph.operators import components as cc
 from marketgraph.operators import graph as g
 from marketgraph.operators.ordering import exclusive_running_max, sequence_numbers
 from marketgraph.operators.windows import window_column
+from marketgraph.session import scratch_dir
 from marketgraph.sources.events import is_valid
 
 GROUP = ["window_start", "product_cat", "action_type"]
@@ -88,6 +89,13 @@ def _accepted(events: DataFrame, max_files: int) -> DataFrame:
     return window_assignments(events, max_files).where(F.col("accepted"))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the session's checkpoint folder and read it back, so it is computed once."""
+    path = f"{scratch_dir(df.sparkSession, name)}/rows"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stream_window_metrics(events: DataFrame, exact: bool = False,
                           max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Current value of every window group after the whole stream (update mode, watermark applied)."""
@@ -123,7 +131,8 @@ def stream_metrics_changelog(events: DataFrame, max_files: int = config.MAX_FILE
     aggregate, so null group keys need no null-safe join, and the running
     totals are a window over each group's few batches.
     """
-    acc = _accepted(events, max_files)
+    acc = _written(_accepted(events, max_files).select(
+        *GROUP, "window_end", "batch_id", "user_id", "seller_id", "price"), "changelog-accepted")
     keys = [*GROUP, "batch_id"]
     price = exact_price(F.col("price"))
     base = acc.groupBy(*keys).agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketgraph.operators import graph as g
 from marketgraph.plans.common import GRAPH_SQL
+from marketgraph.plans.ingest import JSON_BATCH_INGEST_SQL, ingest_lines, read_event_lines
 from marketgraph.sources.events import read_listing_events
 from marketgraph.streaming import backfill as bf
 
@@ -56,6 +57,19 @@ def stream_graph_components_latest(spark: SparkSession, tables_dir: str) -> Data
     return bf.last_batch_components(read_listing_events(spark, tables_dir))
 
 
+def stream_json_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Events appended by the streaming ingestion after every landed file: each valid line exactly once.
+
+    The stream is stateless per line, so its final events table is the batch
+    ingestion of the same lines; this job writes and returns it.
+    """
+    events, _ = ingest_lines(read_event_lines(spark, tables_dir), output_dir)
+    return events
+
+
+STREAM_JSON_INGEST_SQL = JSON_BATCH_INGEST_SQL
+
+
 def stream_graph_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges of the cumulative graph after the whole stream, offers deduplicated across batches."""
     return bf.cumulative_edges(read_listing_events(spark, tables_dir))

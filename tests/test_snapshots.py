@@ -70,3 +70,15 @@ def test_freshness_formats_utc_time(spark, workdir):
     _tables(spark, workdir)
     freshness = {r["table_name"]: r["last_commit_time"] for r in plans.table_freshness(spark, workdir).collect()}
     assert freshness == {"metrics": "10:00:00", "vertices": "10:05:00", "edges": "10:05:00"}
+
+
+def test_dashboard_refresh_writes_every_panel(spark, workdir):
+    from marketgraph.plans.dashboard import dashboard_refresh
+
+    tables = os.path.join(workdir, "tables")
+    os.makedirs(tables)
+    _tables(spark, tables)
+    manifest = {r["panel"]: (r["rows"], r["batch_id"]) for r in dashboard_refresh(spark, tables, f"{workdir}/page").collect()}
+    assert manifest == {"headline": (1, 1), "view_vertices": (2, 1), "view_edges": (1, 1), "action_mix": (1, 1),
+                        "top_cities": (1, 1), "timeline": (1, 1)}
+    assert spark.read.parquet(f"{workdir}/page/view_edges").count() == 1

@@ -172,3 +172,21 @@ def like_to_purchase_conversion(events: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("liked_pairs"), _count_if(converted).alias("converted_pairs"))
         .withColumn("conversion_rate", F.col("converted_pairs") / F.col("liked_pairs"))
     )
+
+
+def listing_price_history(events: DataFrame) -> DataFrame:
+    """Per listing: priced events, distinct prices, lowest and highest, first and latest price by event time.
+
+    Ties on event time break on the price (lowest first, highest latest),
+    so the result does not depend on row order.
+    """
+    priced = events.where(F.col("price").isNotNull())
+    order = F.struct(F.col("event_time"), F.col("price"))
+    return priced.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("priced_events"),
+        F.count_distinct("price").alias("distinct_prices"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.min_by("price", order).alias("first_price"),
+        F.max_by("price", order).alias("latest_price"),
+    )

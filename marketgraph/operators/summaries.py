@@ -4,7 +4,8 @@ Counts follow row semantics where the page shows vertex rows (an id with two
 labels counts twice) and add distinct-id counts beside them. Single-row
 results combine partial aggregates by a union and a sum, never by a join.
 Top-k reports use ``orderBy().limit()``, a distributed top-k, and number
-their rows afterwards on the k survivors only.
+their rows afterwards on the k survivors only; top-k per group ranks inside
+hash buckets first, so no task ever sorts a whole group.
 """
 
 from __future__ import annotations
@@ -120,20 +121,29 @@ def degree_distribution(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def top_degree_vertices(vertices: DataFrame, edges: DataFrame, k: int = config.TOP_K) -> DataFrame:
-    """The ``k`` highest-degree ids of each type; ties by id.
+def top_k_per_group(df: DataFrame, group_cols: list[str], k: int, order: list, tie_key: str,
+                    buckets: int = 1024) -> DataFrame:
+    """First ``k`` rows of each group in ``order`` (a total order), with a 1-based ``rank``.
 
-    One distributed top-k per type (the types are a fixed set), instead of a
-    window partitioned by type that would sort each type in a single task.
+    Two levels, one scan: rows are first ranked inside (group, hash bucket of
+    ``tie_key``) and cut to ``k``, so the final per-group ranking sees at
+    most ``buckets * k`` rows per group however large the group is.
     """
+    bucket = F.pmod(F.xxhash64(F.col(tie_key)), F.lit(buckets))
+    local = Window.partitionBy(*group_cols, bucket).orderBy(*order)
+    candidates = df.withColumn("_local_rank", F.row_number().over(local)).where(F.col("_local_rank") <= k)
+    final = Window.partitionBy(*group_cols).orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(final).cast("int"))
+            .where(F.col("rank") <= k).drop("_local_rank"))
+
+
+def top_degree_vertices(vertices: DataFrame, edges: DataFrame, k: int = config.TOP_K) -> DataFrame:
+    """The ``k`` highest-degree ids of each type; ties by id."""
     deg = degrees(edges).select("id", "degree")
     typed = (vertex_kinds(vertices).join(deg, "id", "left")
              .withColumn("degree", F.coalesce(F.col("degree"), F.lit(0)).cast("long")))
-    parts = None
-    for kind in (config.USER, config.SELLER, config.PRODUCT):
-        part = ranked_top(typed.where(F.col("type") == kind), k, F.col("degree").desc(), F.col("id"))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.select("type", "rank", "id", "degree")
+    ranked = top_k_per_group(typed, ["type"], k, [F.col("degree").desc(), F.col("id")], tie_key="id")
+    return ranked.select("type", "rank", "id", "degree")
 
 
 def label_conflicts(vertices: DataFrame) -> DataFrame:

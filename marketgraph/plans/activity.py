@@ -154,3 +154,19 @@ SELECT {_UTC_DAY.format(t="l.like_time")} AS like_day, count(*) AS liked_pairs,
        count(*) FILTER (WHERE b.last_purchase >= l.like_time) / count(*) AS conversion_rate
 FROM l LEFT JOIN b ON l.user_id = b.user_id AND l.product_id = b.product_id
 GROUP BY 1"""
+
+
+def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing: how its price moved across its valid events."""
+    return a.listing_price_history(events_of(spark, tables_dir))
+
+
+LISTING_PRICE_HISTORY_SQL = f"""WITH {VALID_EVENTS_SQL},
+p AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY event_time, price) AS first_rank,
+             row_number() OVER (PARTITION BY product_id ORDER BY event_time DESC, price DESC) AS last_rank
+      FROM valid WHERE price IS NOT NULL)
+SELECT product_id, count(*) AS priced_events, count(DISTINCT price) AS distinct_prices,
+       min(price) AS min_price, max(price) AS max_price,
+       max(price) FILTER (WHERE first_rank = 1) AS first_price,
+       max(price) FILTER (WHERE last_rank = 1) AS latest_price
+FROM p GROUP BY product_id"""

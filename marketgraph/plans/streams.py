@@ -36,6 +36,11 @@ def stream_late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bf.stream_late_drops(read_listing_events(spark, tables_dir))
 
 
+def stream_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the metrics stream: input read, watermark, window rows accepted and dropped."""
+    return bf.batch_report(read_listing_events(spark, tables_dir))
+
+
 def stream_graph_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges written for the last micro-batch's graph (batch scope)."""
     return bf.last_batch_graph(read_listing_events(spark, tables_dir)).edges
@@ -121,6 +126,21 @@ SELECT batch_id, window_start, window_end, product_cat, action_type, action_coun
        unique_users, active_sellers
 FROM g"""
 
+STREAM_BATCH_REPORT_SQL = f"""WITH {STREAM_SQL},
+pf AS (SELECT fb.batch_id, count(*) AS rows,
+              count(*) FILTER (WHERE e.event_time IS NOT NULL AND e.user_id IS NOT NULL AND e.product_id IS NOT NULL
+                                 AND e.seller_id IS NOT NULL AND e.action_type IS NOT NULL) AS valid_rows,
+              count(DISTINCT e.source_file) AS files
+       FROM listing_events e JOIN fb USING (source_file) GROUP BY fb.batch_id),
+pw AS (SELECT batch_id, max(event_time) AS max_event_time, max(watermark) AS watermark,
+              count(*) FILTER (WHERE accepted) AS accepted_window_rows,
+              count(*) FILTER (WHERE NOT accepted) AS dropped_window_rows
+       FROM a GROUP BY batch_id)
+SELECT pf.batch_id, pf.files, pf.rows, pf.valid_rows, pw.max_event_time, pw.watermark,
+       coalesce(pw.accepted_window_rows, 0) AS accepted_window_rows,
+       coalesce(pw.dropped_window_rows, 0) AS dropped_window_rows
+FROM pf LEFT JOIN pw USING (batch_id)"""
+
 STREAM_LATE_DROPS_SQL = f"""WITH {STREAM_SQL}
 SELECT batch_id, source_file, event_time, user_id, product_id, product_cat, action_type, window_start, watermark
 FROM a WHERE NOT accepted"""

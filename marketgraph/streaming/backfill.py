@@ -70,9 +70,13 @@ def batch_watermarks(batched: DataFrame, batch_ids: DataFrame,
 
 def window_assignments(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER,
                        delay_seconds: int = config.WATERMARK_DELAY_SECONDS,
-                       length: str = config.WINDOW_LENGTH, slide: str = config.WINDOW_SLIDE) -> DataFrame:
-    """One row per valid event and sliding window, with its batch, watermark and ``accepted`` flag."""
-    batches = file_batches(events, max_files)
+                       length: str = config.WINDOW_LENGTH, slide: str = config.WINDOW_SLIDE,
+                       batches: DataFrame | None = None) -> DataFrame:
+    """One row per valid event and sliding window, with its batch, watermark and ``accepted`` flag.
+
+    ``batches`` is the result of :func:`file_batches` when the caller already has it.
+    """
+    batches = file_batches(events, max_files) if batches is None else batches
     batched = events.where(is_valid()).join(batches.select("source_file", "batch_id"), "source_file")
     marks = batch_watermarks(batched, batches.select("batch_id").distinct(), delay_seconds)
     with_mark = batched.join(marks, "batch_id")
@@ -85,6 +89,37 @@ def window_assignments(events: DataFrame, max_files: int = config.MAX_FILES_PER_
     ).drop("window")
 
 
+def batch_report(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Per micro-batch: files and rows read, valid rows, latest valid event time, watermark, window rows kept and dropped.
+
+    Every input is first reduced to one row per file or per batch, so the
+    final joins are one-to-one on the batch id.
+    """
+    batches = file_batches(events, max_files)
+    per_file = events.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(is_valid()).alias("valid_rows"))
+    per_batch = (
+        batches.join(per_file, "source_file")
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("valid_rows").alias("valid_rows"))
+    )
+    windows = window_assignments(events, max_files, batches=batches).groupBy("batch_id").agg(
+        F.max("event_time").alias("max_event_time"),
+        F.max("watermark").alias("watermark"),
+        F.count_if(F.col("accepted")).alias("accepted_window_rows"),
+        F.count_if(~F.col("accepted")).alias("dropped_window_rows"),
+    )
+    return per_batch.join(windows, "batch_id", "left").select(
+        "batch_id",
+        F.col("files").cast("long").alias("files"),
+        F.col("rows").cast("long").alias("rows"),
+        F.col("valid_rows").cast("long").alias("valid_rows"),
+        "max_event_time", "watermark",
+        F.coalesce(F.col("accepted_window_rows"), F.lit(0)).cast("long").alias("accepted_window_rows"),
+        F.coalesce(F.col("dropped_window_rows"), F.lit(0)).cast("long").alias("dropped_window_rows"),
+    )
+
+
 def _accepted(events: DataFrame, max_files: int) -> DataFrame:
     return window_assignments(events, max_files).where(F.col("accepted"))
 

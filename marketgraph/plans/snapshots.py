@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketgraph import config
-from marketgraph.functions.calendar import hms_utc
-from marketgraph.operators import graph as g
-from marketgraph.operators import summaries as s
-from marketgraph.sources import snapshots as snap
+from marketgraph.operators import reporting as r
+from marketgraph.sources.snapshots import SnapshotTables
+
+
+def _tables(spark: SparkSession, tables_dir: str) -> SnapshotTables:
+    return SnapshotTables.from_folder(spark, tables_dir)
+
 
 # DuckDB reference SQL: committed batches and the newest complete graph batch.
 COMMITTED_SQL = """
@@ -35,8 +37,7 @@ cur AS (SELECT * FROM (SELECT *, row_number() OVER (
 
 def snapshot_vertices_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices of the newest batch whose vertex and edge writes both completed."""
-    _, vertices, _ = snap.latest_graph_snapshot(spark, tables_dir)
-    return vertices.select("id", "type", "label")
+    return r.vertices_latest(_tables(spark, tables_dir))
 
 
 SNAPSHOT_VERTICES_LATEST_SQL = f"WITH {COMMITTED_SQL} SELECT id, type, label FROM lv"
@@ -44,8 +45,7 @@ SNAPSHOT_VERTICES_LATEST_SQL = f"WITH {COMMITTED_SQL} SELECT id, type, label FRO
 
 def snapshot_edges_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges of the same newest complete graph batch."""
-    _, _, edges = snap.latest_graph_snapshot(spark, tables_dir)
-    return edges.select("src", "dst", "relationship")
+    return r.edges_latest(_tables(spark, tables_dir))
 
 
 SNAPSHOT_EDGES_LATEST_SQL = f"WITH {COMMITTED_SQL} SELECT src, dst, relationship FROM le"
@@ -53,11 +53,7 @@ SNAPSHOT_EDGES_LATEST_SQL = f"WITH {COMMITTED_SQL} SELECT src, dst, relationship
 
 def snapshot_graph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts of the newest complete graph snapshot, with its batch id (null if none)."""
-    batch, vertices, edges = snap.latest_graph_snapshot(spark, tables_dir)
-    counts = s.graph_counts(vertices, edges, null_ids_count=True)
-    return counts.unionByName(batch.select("batch_id"), allowMissingColumns=True).agg(
-        F.max("batch_id").alias("batch_id"),
-        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in counts.columns])
+    return r.graph_counts_latest(_tables(spark, tables_dir))
 
 
 SNAPSHOT_GRAPH_COUNTS_SQL = f"""WITH {COMMITTED_SQL}
@@ -74,8 +70,7 @@ SELECT (SELECT batch_id FROM latest) AS batch_id,
 
 def snapshot_action_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action mix of the newest complete graph snapshot."""
-    _, _, edges = snap.latest_graph_snapshot(spark, tables_dir)
-    return s.action_distribution(edges)
+    return r.action_mix_latest(_tables(spark, tables_dir))
 
 
 SNAPSHOT_ACTION_DISTRIBUTION_SQL = f"""WITH {COMMITTED_SQL}
@@ -86,8 +81,7 @@ GROUP BY relationship ORDER BY edge_count DESC, action"""
 
 def snapshot_top_cities(spark: SparkSession, tables_dir: str, k: int = config.TOP_K) -> DataFrame:
     """Top cities by user vertex rows in the newest complete graph snapshot."""
-    _, vertices, _ = snap.latest_graph_snapshot(spark, tables_dir)
-    return s.top_cities(vertices, k)
+    return r.top_cities_latest(_tables(spark, tables_dir), k)
 
 
 SNAPSHOT_TOP_CITIES_SQL = f"""WITH {COMMITTED_SQL},
@@ -100,8 +94,7 @@ FROM c ORDER BY user_rows DESC, city LIMIT 10"""
 def snapshot_graph_view_vertices(spark: SparkSession, tables_dir: str,
                                  cap: int = config.VIEW_VERTEX_CAP) -> DataFrame:
     """Bounded vertex set of the newest complete graph snapshot (rows with a null id left out)."""
-    _, vertices, _ = snap.latest_graph_snapshot(spark, tables_dir)
-    return g.graph_view_vertices(vertices.where(F.col("id").isNotNull()), cap)
+    return r.view_vertices_latest(_tables(spark, tables_dir), cap)
 
 
 _SNAPSHOT_VIEW_SQL = f"""{COMMITTED_SQL},
@@ -116,9 +109,7 @@ FROM view"""
 def snapshot_graph_view_edges(spark: SparkSession, tables_dir: str, cap: int = config.VIEW_VERTEX_CAP,
                               actions: Iterable[str] = config.ACTIONS) -> DataFrame:
     """Edges of the newest complete snapshot induced by its bounded view, under the action filter."""
-    _, vertices, edges = snap.latest_graph_snapshot(spark, tables_dir)
-    return g.graph_view_edges(vertices.where(F.col("id").isNotNull()), edges.select("src", "dst", "relationship"),
-                              cap, actions)
+    return r.view_edges_latest(_tables(spark, tables_dir), cap, actions)
 
 
 SNAPSHOT_GRAPH_VIEW_EDGES_SQL = f"""WITH {_SNAPSHOT_VIEW_SQL}
@@ -129,8 +120,7 @@ WHERE relationship IN ('AIME', 'VOUT', 'ACHAT', 'PROPOSE')
 
 def current_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current value of every window group: its row from the greatest committed metrics batch."""
-    return snap.current_metric_rows(snap.read_snapshot(spark, tables_dir, "metrics"),
-                                    snap.read_commits(spark, tables_dir))
+    return r.current_metrics(_tables(spark, tables_dir))
 
 
 CURRENT_METRICS_SQL = f"""WITH {COMMITTED_SQL}
@@ -140,9 +130,7 @@ SELECT batch_id, window_start, window_end, product_cat, action_type, action_coun
 
 def latest_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the newest committed metrics batch only, as a page reading one overwrite sees them."""
-    commits = snap.read_commits(spark, tables_dir)
-    metrics = snap.read_snapshot(spark, tables_dir, "metrics")
-    return snap.rows_of_single_batch(metrics, snap.latest_committed_batch(commits, "metrics"))
+    return r.latest_metrics_batch(_tables(spark, tables_dir))
 
 
 LATEST_METRICS_BATCH_SQL = """
@@ -152,13 +140,7 @@ SELECT * FROM metric_snapshots WHERE batch_id =
 
 def snapshot_metrics_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window and action, counts of the current metric rows summed over categories, in time order."""
-    current = current_metrics(spark, tables_dir)
-    return (
-        current.groupBy("window_start", "action_type")
-        .agg(F.max("window_end").alias("window_end"), F.sum("action_count").cast("long").alias("action_count"))
-        .select("window_start", "window_end", "action_type", "action_count")
-        .orderBy("window_start", "action_type")
-    )
+    return r.metrics_timeline(_tables(spark, tables_dir))
 
 
 SNAPSHOT_METRICS_TIMELINE_SQL = f"""WITH {COMMITTED_SQL}
@@ -168,10 +150,7 @@ FROM cur GROUP BY window_start, action_type ORDER BY window_start, action_type""
 
 def snapshot_cumulative_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct vertex row written by any committed batch."""
-    commits = snap.read_commits(spark, tables_dir)
-    rows = snap.rows_of_batches(snap.read_snapshot(spark, tables_dir, "vertices"),
-                                snap.committed_batches(commits, "vertices"))
-    return rows.select("id", "type", "label").distinct()
+    return r.cumulative_vertices(_tables(spark, tables_dir))
 
 
 SNAPSHOT_CUMULATIVE_VERTICES_SQL = """
@@ -181,13 +160,7 @@ WHERE batch_id IN (SELECT batch_id FROM snapshot_commits WHERE table_name = 'ver
 
 def snapshot_cumulative_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All committed action edges, and offer edges deduplicated across batches."""
-    commits = snap.read_commits(spark, tables_dir)
-    rows = snap.rows_of_batches(snap.read_snapshot(spark, tables_dir, "edges"),
-                                snap.committed_batches(commits, "edges")).select("src", "dst", "relationship")
-    is_offer = F.col("relationship") == F.lit(config.OFFER)
-    actions = rows.where(~is_offer | F.col("relationship").isNull())
-    offers = rows.where(is_offer).distinct()
-    return actions.unionByName(offers)
+    return r.cumulative_edges(_tables(spark, tables_dir))
 
 
 SNAPSHOT_CUMULATIVE_EDGES_SQL = """
@@ -200,14 +173,7 @@ SELECT DISTINCT * FROM e WHERE relationship = 'PROPOSE'"""
 
 def table_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per output table: time of its newest completed write, and that time as ``HH:mm:ss`` (UTC)."""
-    commits = snap.read_commits(spark, tables_dir)
-    names = spark.createDataFrame([(n,) for n in ("metrics", "vertices", "edges")], "table_name string")
-    last = commits.groupBy("table_name").agg(F.max("committed_at").alias("last_commit"))
-    joined = names.join(F.broadcast(last.where(F.col("table_name").isin("metrics", "vertices", "edges"))),
-                        "table_name", "left")
-    return joined.select(
-        "table_name", "last_commit",
-        F.coalesce(hms_utc(F.col("last_commit")), F.lit("—")).alias("last_commit_time"))
+    return r.freshness(_tables(spark, tables_dir))
 
 
 TABLE_FRESHNESS_SQL = """
@@ -220,15 +186,7 @@ FROM n LEFT JOIN l ON l.table_name = n.table_name"""
 
 def incomplete_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches whose rows reached a snapshot table but whose write never completed."""
-    commits = snap.read_commits(spark, tables_dir)
-    parts = None
-    for name in ("vertices", "edges", "metrics"):
-        rows = snap.read_snapshot(spark, tables_dir, name)
-        per_batch = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
-        missing = per_batch.join(snap.committed_batches(commits, name), "batch_id", "left_anti")
-        part = missing.select(F.lit(name).alias("table_name"), "batch_id", "row_count")
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+    return r.incomplete_batches(_tables(spark, tables_dir))
 
 
 INCOMPLETE_BATCHES_SQL = """
@@ -242,13 +200,7 @@ SELECT * FROM r WHERE NOT EXISTS (
 
 def replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches committed more than once for a table (replays after a restart)."""
-    return (
-        snap.read_commits(spark, tables_dir)
-        .groupBy("table_name", "batch_id")
-        .agg(F.count(F.lit(1)).alias("commit_count"), F.min("committed_at").alias("first_commit"),
-             F.max("committed_at").alias("last_commit"))
-        .where(F.col("commit_count") >= 2)
-    )
+    return r.replayed_batches(_tables(spark, tables_dir))
 
 
 REPLAYED_BATCHES_SQL = """

@@ -10,6 +10,8 @@ both. A table that does not exist yet reads as empty.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,14 +108,6 @@ def rows_of_single_batch(rows: DataFrame, batch: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(batch.select("batch_id")), "batch_id", "left_semi")
 
 
-def latest_graph_snapshot(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(batch, vertices, edges)`` of the newest batch complete for both graph tables."""
-    batch = latest_complete_graph_batch(read_commits(spark, tables_dir))
-    vertices = rows_of_single_batch(read_snapshot(spark, tables_dir, "vertices"), batch)
-    edges = rows_of_single_batch(read_snapshot(spark, tables_dir, "edges"), batch)
-    return batch, vertices, edges
-
-
 def current_metric_rows(metrics: DataFrame, commits: DataFrame) -> DataFrame:
     """Per window group, its row from the greatest committed metrics batch holding it.
 
@@ -125,3 +119,29 @@ def current_metric_rows(metrics: DataFrame, commits: DataFrame) -> DataFrame:
     latest = committed.groupBy(*keys).agg(
         F.max_by(F.struct(*others), F.col("batch_id")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in others]).select(*metrics.columns)
+
+
+@dataclass(frozen=True)
+class SnapshotTables:
+    """The per-batch outputs of the streaming jobs, as DataFrames.
+
+    ``vertices`` (batch_id, id, type, label), ``edges`` (batch_id, src, dst,
+    relationship), ``metrics`` (batch_id and the window metric columns) and
+    ``commits`` (table_name, batch_id, committed_at). Rows of uncommitted
+    batches may be present; every reader filters by ``commits``.
+    """
+
+    vertices: DataFrame
+    edges: DataFrame
+    metrics: DataFrame
+    commits: DataFrame
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, tables_dir: str) -> "SnapshotTables":
+        """Snapshot tables stored as ``<name>.parquet`` in one folder; absent tables are empty."""
+        return cls(
+            vertices=read_snapshot(spark, tables_dir, "vertices"),
+            edges=read_snapshot(spark, tables_dir, "edges"),
+            metrics=read_snapshot(spark, tables_dir, "metrics"),
+            commits=read_commits(spark, tables_dir),
+        )

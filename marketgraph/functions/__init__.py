@@ -3,9 +3,11 @@
 from marketgraph.functions.calendar import epoch_seconds_floor, hms_utc, utc_day, utc_hour_start
 from marketgraph.functions.display import md5_order, short_label, vertex_title
 from marketgraph.functions.money import PRICE_DECIMAL, exact_price, rounded_mean, rounded_total
+from marketgraph.functions.sketches import approx_distinct
 
 __all__ = [
     "PRICE_DECIMAL",
+    "approx_distinct",
     "epoch_seconds_floor",
     "exact_price",
     "hms_utc",

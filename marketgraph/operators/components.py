@@ -18,6 +18,7 @@ pair points from a vertex to its component's smallest id.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,31 +72,66 @@ def _materialize(df: DataFrame, folder: str, step: int) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def component_pointers(pairs: DataFrame, max_rounds: int = config.MAX_COMPONENT_ROUNDS) -> DataFrame:
+class RoundTables:
+    """Keeps each round as a table under a new folder of the session's checkpoint folder (large graphs)."""
+
+    def __init__(self, spark):
+        self.folder = scratch_dir(spark, "components")
+
+    def __call__(self, df: DataFrame, step: int) -> DataFrame:
+        return _materialize(df, self.folder, step)
+
+
+class PersistedRounds:
+    """Keeps each round cached (memory, then disk) for small graphs such as one micro-batch.
+
+    Lost blocks are recomputed from the lineage; :meth:`release` frees the
+    cache once the caller has written its results.
+    """
+
+    def __init__(self):
+        self.frames: list[DataFrame] = []
+
+    def __call__(self, df: DataFrame, step: int) -> DataFrame:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        self.frames.append(kept)
+        return kept
+
+    def release(self) -> None:
+        for frame in self.frames:
+            frame.unpersist()
+        self.frames.clear()
+
+
+def component_pointers(pairs: DataFrame, max_rounds: int = config.MAX_COMPONENT_ROUNDS,
+                       rounds: RoundTables | PersistedRounds | None = None) -> DataFrame:
     """Run the rounds to convergence; returns ``(u, v)``: vertex ``u`` belongs to root ``v``.
 
-    Each round's result is written as a table under the session's
+    By default each round's result is written as a table under the session's
     checkpoint folder, so a lost executor recomputes at most one round and
     the plan of the next round starts from a plain scan. A star forest is a
     fixed point of both rounds, so the first round runs unconditionally.
     """
-    folder = scratch_dir(pairs.sparkSession, "components")
+    keep = rounds if rounds is not None else RoundTables(pairs.sparkSession)
     current = pairs
     for step in range(1, max_rounds + 1):
-        current = _materialize(_small_star(_large_star(current)), folder, step)
+        current = keep(_small_star(_large_star(current)), step)
         if _is_star_forest(current):
             return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def connected_components(vertex_ids: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = config.MAX_COMPONENT_ROUNDS) -> DataFrame:
+                         max_rounds: int = config.MAX_COMPONENT_ROUNDS,
+                         rounds: RoundTables | PersistedRounds | None = None) -> DataFrame:
     """``(id, component)`` for every distinct id of ``vertex_ids`` (column ``id``).
 
     Edge ends missing from ``vertex_ids`` are added as vertices. A vertex
-    without edges is its own component.
+    without edges is its own component. ``rounds`` chooses how rounds are
+    kept (tables by default, see :class:`PersistedRounds` for small graphs).
     """
-    pointers = component_pointers(undirected_pairs(edges, src, dst), max_rounds)
+    pointers = component_pointers(undirected_pairs(edges, src, dst), max_rounds, rounds)
     ends = edges.select(F.inline(F.array(F.struct(F.col(src).alias("id")), F.struct(F.col(dst).alias("id")))))
     ids = vertex_ids.select("id").unionByName(ends).where(F.col("id").isNotNull()).distinct()
     return (

@@ -182,8 +182,13 @@ def _write_graph_tables(tables: BatchTables, batch_id: int, vertices: DataFrame,
 
 def _batch_graph(tables: BatchTables, events: DataFrame, batch_id: int) -> None:
     graph = g.build_graph(events)
-    _write_graph_tables(tables, batch_id, graph.vertices, graph.edges, g.degrees(graph.edges),
-                        cc.connected_components(graph.vertices, graph.edges))
+    # A micro-batch graph is small: component rounds stay cached and are freed after the writes.
+    rounds = cc.PersistedRounds()
+    try:
+        _write_graph_tables(tables, batch_id, graph.vertices, graph.edges, g.degrees(graph.edges),
+                            cc.connected_components(graph.vertices, graph.edges, rounds=rounds))
+    finally:
+        rounds.release()
 
 
 def _cumulative_graph(tables: BatchTables, events: DataFrame, batch_id: int) -> None:
@@ -221,7 +226,8 @@ def _cumulative_graph(tables: BatchTables, events: DataFrame, batch_id: int) ->
     links = prev_labels.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionByName(
         new_edges.select("src", "dst"))
     ids = prev_labels.select("id").unionByName(batch_vertices.select("id"))
-    components = cc.connected_components(ids, links)
+    rounds = cc.RoundTables(spark)
+    components = cc.connected_components(ids, links, rounds=rounds)
     _write_graph_tables(tables, batch_id, new_vertices, new_edges, degrees, components)
 
 

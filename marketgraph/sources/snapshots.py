@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DoubleType
 
+from marketgraph.functions.calendar import hms_utc
 from marketgraph.sources.tables import table_path
 
 VERTEX_SNAPSHOT_SCHEMA = StructType([
@@ -145,3 +146,21 @@ class SnapshotTables:
             metrics=read_snapshot(spark, tables_dir, "metrics"),
             commits=read_commits(spark, tables_dir),
         )
+
+
+def table_last_modified(spark: SparkSession, path: str) -> DataFrame:
+    """One row: ``last_modified`` (newest file time of the Parquet table at ``path``, null if it has no
+    file or does not exist) and ``last_modified_time`` (that time as ``HH:mm:ss`` UTC, or a dash).
+
+    Only file metadata is read, never the rows.
+    """
+    try:
+        files = spark.read.parquet(path).select(F.col("_metadata.file_modification_time").alias("t"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            files = spark.createDataFrame([], "t timestamp")
+        else:
+            raise
+    latest = files.agg(F.max("t").alias("last_modified"))
+    return latest.select("last_modified",
+                         F.coalesce(hms_utc(F.col("last_modified")), F.lit("—")).alias("last_modified_time"))

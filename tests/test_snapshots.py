@@ -82,3 +82,14 @@ def test_dashboard_refresh_writes_every_panel(spark, workdir):
     assert manifest == {"headline": (1, 1), "view_vertices": (2, 1), "view_edges": (1, 1), "action_mix": (1, 1),
                         "top_cities": (1, 1), "timeline": (1, 1)}
     assert spark.read.parquet(f"{workdir}/page/view_edges").count() == 1
+
+
+def test_table_last_modified_reads_file_times(spark, workdir):
+    path = os.path.join(workdir, "t")
+    spark.createDataFrame([(1,)], "x int").write.parquet(path)
+    for name in os.listdir(path):
+        os.utime(os.path.join(path, name), (1_700_000_000, 1_700_000_000))
+    row = snap.table_last_modified(spark, path).collect()[0]
+    assert row["last_modified_time"] == "22:13:20"
+    missing = snap.table_last_modified(spark, os.path.join(workdir, "missing")).collect()[0]
+    assert missing["last_modified"] is None and missing["last_modified_time"] == "—"

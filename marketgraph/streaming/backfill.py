@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph import config
-from marketgraph.functions.money import exact_price, rounded_mean, rounded_total
+from marketgraph.functions.money import PRICE_DECIMAL, exact_price, rounded_mean, rounded_total
 from marketgraph.functions.sketches import approx_distinct
 from marketgraph.operators import components as cc
 from marketgraph.operators import graph as g
@@ -162,32 +162,32 @@ def stream_metrics_changelog(events: DataFrame, max_files: int = config.MAX_FILE
     """Per micro-batch, the running values of every window group it changed (exact distinct counts).
 
     A user (seller) counts from the first batch in which it reached the
-    group. Per-batch partial results are combined by a union and one
-    aggregate, so null group keys need no null-safe join, and the running
-    totals are a window over each group's few batches.
+    group: one aggregate over users and sellers tagged by kind finds those
+    first batches. Raw rows and first sightings then meet in a single
+    aggregate per (group, batch), whose partial stage pre-aggregates before
+    the shuffle and treats null keys as equal, and the running totals are a
+    window over each group's few batches.
     """
     acc = _written(_accepted(events, max_files).select(
         *GROUP, "window_end", "batch_id", "user_id", "seller_id", "price"), "changelog-accepted")
     keys = [*GROUP, "batch_id"]
+    seen = acc.select(*GROUP, "batch_id", F.lit("u").alias("kind"), F.col("user_id").alias("who")).unionByName(
+        acc.select(*GROUP, "batch_id", F.lit("s").alias("kind"), F.col("seller_id").alias("who")))
+    firsts = seen.groupBy(*GROUP, "kind", "who").agg(F.min("batch_id").alias("batch_id"))
     price = exact_price(F.col("price"))
-    base = acc.groupBy(*keys).agg(
-        F.max("window_end").alias("window_end"),
-        F.count(F.lit(1)).alias("_count"),
-        F.sum(price).alias("_s"), F.count(price).alias("_n"),
-    )
-    first_user = (acc.groupBy(*GROUP, "user_id").agg(F.min("batch_id").alias("batch_id"))
-                  .groupBy(*keys).agg(F.count(F.lit(1)).alias("_new_users")))
-    first_seller = (acc.groupBy(*GROUP, "seller_id").agg(F.min("batch_id").alias("batch_id"))
-                    .groupBy(*keys).agg(F.count(F.lit(1)).alias("_new_sellers")))
-    parts = base.unionByName(first_user, allowMissingColumns=True).unionByName(
-        first_seller, allowMissingColumns=True)
-    per_batch = parts.groupBy(*keys).agg(
+    rows = acc.select(*keys, "window_end", F.lit(1).alias("_count"), price.alias("_p"),
+                      F.lit(0).alias("_new_users"), F.lit(0).alias("_new_sellers"))
+    first_rows = firsts.select(*keys, F.lit(None).cast("timestamp").alias("window_end"), F.lit(0).alias("_count"),
+                               F.lit(None).cast(PRICE_DECIMAL).alias("_p"),
+                               (F.col("kind") == "u").cast("int").alias("_new_users"),
+                               (F.col("kind") == "s").cast("int").alias("_new_sellers"))
+    per_batch = rows.unionByName(first_rows).groupBy(*keys).agg(
         F.max("window_end").alias("window_end"),
         F.sum("_count").alias("_count"),
-        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"),
-        F.coalesce(F.sum("_new_users"), F.lit(0)).alias("_new_users"),
-        F.coalesce(F.sum("_new_sellers"), F.lit(0)).alias("_new_sellers"),
-    ).where(F.col("_count").isNotNull())
+        F.sum("_p").alias("_s"), F.count("_p").alias("_n"),
+        F.sum("_new_users").alias("_new_users"),
+        F.sum("_new_sellers").alias("_new_sellers"),
+    )
     upto = Window.partitionBy(*GROUP).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     running = per_batch.select(
         *keys, "window_end",

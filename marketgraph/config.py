@@ -1,7 +1,7 @@
 """Default parameters of the jobs.
 
-These are the values the original streaming pipeline used; every job takes
-them as arguments so a deployment can change them without editing code.
+Every job takes these as arguments, so a deployment can change them without
+editing code.
 """
 
 # Sliding window over event time: one minute long, a new window every 30 s.

@@ -7,8 +7,6 @@ editing code.
 # Sliding window over event time: one minute long, a new window every 30 s.
 WINDOW_LENGTH = "1 minute"
 WINDOW_SLIDE = "30 seconds"
-WINDOW_LENGTH_SECONDS = 60
-WINDOW_SLIDE_SECONDS = 30
 
 # Watermark delay of the streaming metrics: late data older than this is dropped.
 WATERMARK_DELAY = "2 minutes"

@@ -122,18 +122,19 @@ def component_pointers(pairs: DataFrame, max_rounds: int = config.MAX_COMPONENT_
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def connected_components(vertex_ids: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
+def connected_components(vertex_ids: DataFrame | None, edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = config.MAX_COMPONENT_ROUNDS,
                          rounds: RoundTables | PersistedRounds | None = None) -> DataFrame:
-    """``(id, component)`` for every distinct id of ``vertex_ids`` (column ``id``).
+    """``(id, component)`` for every distinct id of ``vertex_ids`` (column ``id``) and every edge end.
 
-    Edge ends missing from ``vertex_ids`` are added as vertices. A vertex
-    without edges is its own component. ``rounds`` chooses how rounds are
-    kept (tables by default, see :class:`PersistedRounds` for small graphs).
+    With ``vertex_ids=None`` the vertices are the edge ends. A vertex without
+    edges is its own component. ``rounds`` chooses how rounds are kept
+    (tables by default, see :class:`PersistedRounds` for small graphs).
     """
     pointers = component_pointers(undirected_pairs(edges, src, dst), max_rounds, rounds)
     ends = edges.select(F.inline(F.array(F.struct(F.col(src).alias("id")), F.struct(F.col(dst).alias("id")))))
-    ids = vertex_ids.select("id").unionByName(ends).where(F.col("id").isNotNull()).distinct()
+    ids = ends if vertex_ids is None else vertex_ids.select("id").unionByName(ends)
+    ids = ids.where(F.col("id").isNotNull()).distinct()
     return (
         ids.join(pointers.withColumnRenamed("u", "id"), "id", "left")
         .select("id", F.coalesce(F.col("v"), F.col("id")).alias("component"))

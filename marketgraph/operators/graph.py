@@ -70,6 +70,19 @@ def build_edges(events: DataFrame) -> DataFrame:
     return action_edges(events).unionByName(offer_edges(events))
 
 
+def event_links(events: DataFrame) -> DataFrame:
+    """Links for connectivity: user to listing and seller to listing, one row each per event.
+
+    Every vertex of the graph is an end of one of them, and offer edges add
+    no link these lack, so components need neither the vertex table nor the
+    deduplicated offer edges.
+    """
+    return events.select(F.inline(F.array(
+        F.struct(F.col("user_id").alias("src"), F.col("product_id").alias("dst")),
+        F.struct(F.col("seller_id").alias("src"), F.col("product_id").alias("dst")),
+    )))
+
+
 def build_graph(events: DataFrame) -> Graph:
     """Vertices and edges of the valid events."""
     return Graph(build_vertices(events), build_edges(events))

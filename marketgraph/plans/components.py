@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from marketgraph import config
 from marketgraph.operators import components as cc
+from marketgraph.operators.graph import event_links
 from marketgraph.plans.common import GRAPH_SQL, VALID_EVENTS_SQL, events_of, graph_of, write_table
 
 
+def _components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cc.connected_components(None, event_links(events_of(spark, tables_dir)))
+
+
 def connected_components(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute and write the component table: each distinct vertex id with its component's smallest id."""
-    graph = graph_of(spark, tables_dir)
-    comps = cc.connected_components(graph.vertices, graph.edges)
-    return write_table(comps, "components", output_dir)
+    return write_table(_components(spark, tables_dir), "components", output_dir)
 
 
 # Reachability from every vertex to smaller ids; the smallest reachable id labels the component.
@@ -31,8 +34,7 @@ CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {_COMPONENTS_SQL} SELECT id, compone
 
 def component_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of components and of distinct vertex ids."""
-    graph = graph_of(spark, tables_dir)
-    return cc.component_count(cc.connected_components(graph.vertices, graph.edges))
+    return cc.component_count(_components(spark, tables_dir))
 
 
 COMPONENT_COUNT_SQL = f"""WITH RECURSIVE {_COMPONENTS_SQL}
@@ -42,8 +44,7 @@ SELECT count(DISTINCT component) AS component_count, count(*) AS vertex_count FR
 def component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per component: distinct vertices, users, sellers, listings and edge rows."""
     graph = graph_of(spark, tables_dir)
-    comps = cc.connected_components(graph.vertices, graph.edges)
-    return cc.component_sizes(comps, graph.vertices, graph.edges)
+    return cc.component_sizes(_components(spark, tables_dir), graph.vertices, graph.edges)
 
 
 COMPONENT_SIZES_SQL = f"""WITH RECURSIVE {_COMPONENTS_SQL},
@@ -62,15 +63,7 @@ FROM per_comp p LEFT JOIN per_edges e ON e.component = p.component"""
 def purchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of the purchase graph: buyers and sellers linked to the listings they bought or sold."""
     purchases = events_of(spark, tables_dir).where(F.col("action_type") == config.PURCHASE)
-    links = purchases.select(F.inline(F.array(
-        F.struct(F.col("user_id").alias("src"), F.col("product_id").alias("dst")),
-        F.struct(F.col("seller_id").alias("src"), F.col("product_id").alias("dst")),
-    )))
-    ids = purchases.select(F.inline(F.array(
-        F.struct(F.col("user_id").alias("id")), F.struct(F.col("seller_id").alias("id")),
-        F.struct(F.col("product_id").alias("id")),
-    )))
-    return cc.connected_components(ids, links)
+    return cc.connected_components(None, event_links(purchases))
 
 
 PURCHASE_COMPONENTS_SQL = f"""WITH RECURSIVE {VALID_EVENTS_SQL},

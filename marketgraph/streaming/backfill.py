@@ -228,8 +228,7 @@ def last_batch_graph(events: DataFrame, max_files: int = config.MAX_FILES_PER_TR
 
 def last_batch_components(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Connected components of the last micro-batch's graph."""
-    graph = last_batch_graph(events, max_files)
-    return cc.connected_components(graph.vertices, graph.edges)
+    return cc.connected_components(None, g.event_links(last_batch_events(events, max_files)))
 
 
 def cumulative_edges(events: DataFrame) -> DataFrame:

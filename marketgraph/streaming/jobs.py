@@ -186,7 +186,7 @@ def _batch_graph(tables: BatchTables, events: DataFrame, batch_id: int) -> None:
     rounds = cc.PersistedRounds()
     try:
         _write_graph_tables(tables, batch_id, graph.vertices, graph.edges, g.degrees(graph.edges),
-                            cc.connected_components(graph.vertices, graph.edges, rounds=rounds))
+                            cc.connected_components(None, g.event_links(events), rounds=rounds))
     finally:
         rounds.release()
 
@@ -224,10 +224,8 @@ def _cumulative_graph(tables: BatchTables, events: DataFrame, batch_id: int) ->
     prev_labels = tables.read(spark, "components", COMPONENT_SCHEMA, before_batch=batch_id).join(
         F.broadcast(tables.latest_batch_before(spark, "components", batch_id)), "batch_id", "left_semi")
     links = prev_labels.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionByName(
-        new_edges.select("src", "dst"))
-    ids = prev_labels.select("id").unionByName(batch_vertices.select("id"))
-    rounds = cc.RoundTables(spark)
-    components = cc.connected_components(ids, links, rounds=rounds)
+        g.event_links(events))
+    components = cc.connected_components(None, links, rounds=cc.RoundTables(spark))
     _write_graph_tables(tables, batch_id, new_vertices, new_edges, degrees, components)
 
 

@@ -151,8 +151,8 @@ def label_conflicts(vertices: DataFrame) -> DataFrame:
     return (
         vertices.where(F.col("label").isNotNull())
         .groupBy("id", "type")
-        .agg(F.count_distinct("label").alias("label_count"),
-             F.array_sort(F.collect_set("label")).alias("labels"))
+        .agg(F.array_sort(F.collect_set("label")).alias("labels"))
+        .select("id", "type", F.size("labels").cast("long").alias("label_count"), "labels")
         .where(F.col("label_count") >= 2)
     )
 

@@ -196,8 +196,10 @@ def _cumulative_graph(tables: BatchTables, events: DataFrame, batch_id: int) ->
 
     Reads only batches below ``batch_id``, so replaying a batch gives the
     same rows. Degrees add up; components are recomputed on the previous
-    labelling (one edge per vertex to its component) plus the new edges,
-    which has the same connectivity as the whole graph but stays small.
+    labelling (one link per vertex to its component) plus this batch's
+    links, which has the same connectivity as the whole graph but only one
+    link per known vertex. Degrees and components are written whole for each
+    batch, so the newest batch describes the whole graph.
     """
     spark = events.sparkSession
     seen_vertices = tables.read(spark, "vertices", VERTEX_SCHEMA, before_batch=batch_id)
@@ -216,7 +218,8 @@ def _cumulative_graph(tables: BatchTables, events: DataFrame, batch_id: int) ->
     prev_degrees = tables.read(spark, "degrees", DEGREE_SCHEMA, before_batch=batch_id).join(
         F.broadcast(previous), "batch_id", "left_semi")
     added = g.degrees(new_edges)
-    degrees = (prev_degrees.select("id", "in_degree", "out_degree").unionByName(added.select("id", "in_degree", "out_degree"))
+    sides = ["id", "in_degree", "out_degree"]
+    degrees = (prev_degrees.select(*sides).unionByName(added.select(*sides))
                .groupBy("id").agg(F.sum("in_degree").cast("long").alias("in_degree"),
                                   F.sum("out_degree").cast("long").alias("out_degree"))
                .withColumn("degree", F.col("in_degree") + F.col("out_degree")))

@@ -14,8 +14,9 @@ readers only see committed attempts.
   sets with ``exact=True`` (state then grows with the distinct values).
 - Graph: no watermark, every valid event counts. ``scope="batch"`` rebuilds
   the graph of each micro-batch; ``scope="cumulative"`` grows one graph
-  across micro-batches, adding only vertex rows and offer edges not seen
-  before, and updating degrees and components from the previous batch's.
+  across micro-batches: stateful deduplication in the stream passes on only
+  vertex rows and offer edges not seen before, and degrees and components
+  are updated from the previous batch's.
 - Ingestion: raw lines are parsed and split into events and a quarantine.
 
 Empty micro-batches write nothing, so the last output stays current.
@@ -191,35 +192,43 @@ def _batch_graph(tables: BatchTables, events: DataFrame, batch_id: int) -> None:
         rounds.release()
 
 
-def _cumulative_graph(tables: BatchTables, events: DataFrame, batch_id: int) -> None:
-    """Extend the graph committed before ``batch_id`` with this batch's events.
+def _tagged_graph_rows(events: DataFrame) -> DataFrame:
+    """One stream of graph rows tagged by kind, for the cumulative scope.
 
-    Reads only batches below ``batch_id``, so replaying a batch gives the
-    same rows. Degrees add up; components are recomputed on the previous
-    labelling (one link per vertex to its component) plus this batch's
-    links, which has the same connectivity as the whole graph but only one
-    link per known vertex. Degrees and components are written whole for each
+    ``V`` vertex rows and ``O`` offer edges go through ``distinct()``, which
+    on a stream is stateful deduplication: the state store remembers every
+    row already emitted, so each appears in the first batch that sees it and
+    never again. ``A`` action edges are kept as they come.
+    """
+    valid = valid_events(events)
+    as_row = ["kind", "a", "b", "c"]
+    vertices = g.build_vertices(valid).select(F.lit("V"), "id", "type", "label").toDF(*as_row)
+    offers = g.offer_edges(valid).select(F.lit("O"), "src", "dst", "relationship").toDF(*as_row)
+    actions = g.action_edges(valid).select(F.lit("A"), "src", "dst", "relationship").toDF(*as_row)
+    return vertices.unionByName(offers).unionByName(actions)
+
+
+def _cumulative_graph(tables: BatchTables, rows: DataFrame, batch_id: int) -> None:
+    """Extend the graph committed before ``batch_id`` with this batch's new rows.
+
+    Vertex rows and offer edges arrive already deduplicated across batches.
+    Degrees add up; components are recomputed on the previous labelling
+    (one link per vertex to its component) plus this batch's edges, which
+    has the same connectivity as the whole graph but only one link per known
+    vertex. Only batches below ``batch_id`` are read, so a replayed batch
+    gives the same rows. Degrees and components are written whole for each
     batch, so the newest batch describes the whole graph.
     """
-    spark = events.sparkSession
-    seen_vertices = tables.read(spark, "vertices", VERTEX_SCHEMA, before_batch=batch_id)
-    seen_offers = (tables.read(spark, "edges", EDGE_SCHEMA, before_batch=batch_id)
-                   .where(F.col("relationship") == config.OFFER))
-    batch_vertices = g.build_vertices(events)
-    new_vertices = batch_vertices.join(
-        seen_vertices,
-        (batch_vertices.id.eqNullSafe(seen_vertices.id)) & (batch_vertices.type.eqNullSafe(seen_vertices.type))
-        & (batch_vertices.label.eqNullSafe(seen_vertices.label)),
-        "left_anti")
-    new_offers = g.offer_edges(events).join(seen_offers.select("src", "dst"), ["src", "dst"], "left_anti")
-    new_edges = g.action_edges(events).unionByName(new_offers)
-
-    previous = tables.latest_batch_before(spark, "degrees", batch_id)
+    spark = rows.sparkSession
+    new_vertices = rows.where(F.col("kind") == "V").select(
+        F.col("a").alias("id"), F.col("b").alias("type"), F.col("c").alias("label"))
+    new_edges = rows.where(F.col("kind").isin("O", "A")).select(
+        F.col("a").alias("src"), F.col("b").alias("dst"), F.col("c").alias("relationship"))
+
     prev_degrees = tables.read(spark, "degrees", DEGREE_SCHEMA, before_batch=batch_id).join(
-        F.broadcast(previous), "batch_id", "left_semi")
-    added = g.degrees(new_edges)
+        F.broadcast(tables.latest_batch_before(spark, "degrees", batch_id)), "batch_id", "left_semi")
     sides = ["id", "in_degree", "out_degree"]
-    degrees = (prev_degrees.select(*sides).unionByName(added.select(*sides))
+    degrees = (prev_degrees.select(*sides).unionByName(g.degrees(new_edges).select(*sides))
                .groupBy("id").agg(F.sum("in_degree").cast("long").alias("in_degree"),
                                   F.sum("out_degree").cast("long").alias("out_degree"))
                .withColumn("degree", F.col("in_degree") + F.col("out_degree")))
@@ -227,8 +236,8 @@ def _cumulative_graph(tables: BatchTables, events: DataFrame, batch_id: int) ->
     prev_labels = tables.read(spark, "components", COMPONENT_SCHEMA, before_batch=batch_id).join(
         F.broadcast(tables.latest_batch_before(spark, "components", batch_id)), "batch_id", "left_semi")
     links = prev_labels.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionByName(
-        g.event_links(events))
-    components = cc.connected_components(None, links, rounds=cc.RoundTables(spark))
+        new_edges.select("src", "dst"))
+    components = cc.connected_components(new_vertices.select("id"), links, rounds=cc.RoundTables(spark))
     _write_graph_tables(tables, batch_id, new_vertices, new_edges, degrees, components)
 
 
@@ -244,6 +253,7 @@ def start_graph(events: DataFrame, output_root: str, checkpoint: str, scope: str
         raise ValueError(f"unknown graph scope {scope!r}")
     tables = BatchTables(output_root)
     build = _batch_graph if scope == "batch" else _cumulative_graph
+    stream = valid_events(events) if scope == "batch" else _tagged_graph_rows(events)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = _nonempty(batch)
@@ -254,7 +264,7 @@ def start_graph(events: DataFrame, output_root: str, checkpoint: str, scope: str
         finally:
             kept.unpersist()
 
-    return _start(valid_events(events), write_batch, checkpoint, "append", trigger, name)
+    return _start(stream, write_batch, checkpoint, "append", trigger, name)
 
 
 def start_ingest(lines: DataFrame, output_root: str, checkpoint: str,

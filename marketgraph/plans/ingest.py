@@ -1,17 +1,16 @@
 """Named ingestion jobs: landed JSON Lines -> typed events and a quarantine.
 
 The backfill job reads the raw lines table (one row per line of a landed
-file), keeps only considered files, parses every line once and writes two
-Parquet tables: ``events`` (valid events) and ``quarantine`` (rejected lines
-with their reason).
+file), keeps only considered files, parses every line once and writes one
+Parquet dataset partitioned by outcome, in a single pass: its
+``outcome=valid`` partition is the events table and its
+``outcome=rejected`` partition the quarantine (lines with their reason).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketgraph.plans.common import write_table
 from marketgraph.session import scratch_dir
 from marketgraph.sources import json_lines as jl
 from marketgraph.sources.tables import read_table
@@ -23,16 +22,19 @@ def read_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse lines once and write ``events`` and ``quarantine``; returns both tables read back."""
+    """Parse lines once and write them partitioned by outcome; returns the events and quarantine read back.
+
+    One scan and one write, nothing cached: each line lands in exactly one
+    of the two partitions, and each partition is read back with partition
+    pruning.
+    """
     spark = lines.sparkSession
     base = output_dir or scratch_dir(spark, "ingest")
-    split = jl.split_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events = write_table(jl.valid_rows(split), "events", base)
-        quarantine = write_table(jl.rejected_rows(split), "quarantine", base)
-    finally:
-        split.unpersist()
-    return events, quarantine
+    path = f"{base.rstrip('/')}/lines"
+    split = jl.split_lines(lines)
+    split.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    written = spark.read.schema(split.schema).parquet(path)
+    return jl.valid_rows(written), jl.rejected_rows(written)
 
 
 def json_batch_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -113,3 +113,10 @@ def test_ingest_splits_every_line_once(spark, workdir):
               for r in jl.file_report(lines).collect()}
     assert report == {"landing/a.json": (True, 3, 2, 1), "landing/b.json.tmp": (False, 1, 0, 0),
                       "landing/.c.json": (False, 1, 0, 0), "landing/d.log": (False, 1, 0, 0)}
+
+
+def test_ingest_of_nothing_is_empty(spark, workdir):
+    lines = spark.createDataFrame([], LINES_DDL)
+    events, quarantine = ingest_lines(lines, workdir)
+    assert events.count() == 0 and quarantine.count() == 0
+    assert quarantine.columns == ["file_name", "line_no", "line", "reason"]

@@ -14,4 +14,5 @@ def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
 
 def test_checkpoint_folder_comes_from_the_session(spark):
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    assert configured and checkpoint_dir(spark).endswith(configured.rstrip("/").split("/")[-1])
+    # Spark keeps each application's checkpoints in its own subfolder of the configured folder.
+    assert configured and configured.rstrip("/") in checkpoint_dir(spark)

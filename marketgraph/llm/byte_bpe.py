@@ -29,8 +29,10 @@ from marketgraph.llm.texts import add_text_columns
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters whose class may depend on the Unicode version; texts with any are split by the library itself.
 UNSETTLED = regex.compile(r"[^\x00-՗‐-⁰₠-₿　-ヿ一-龥]")
-MAX_CACHED = 600_000
+MAX_CACHED = 450_000
 MAX_CACHED_BYTES = 64
+# Tree leaves worked on at a time; their arrays fit a core's cache.
+GROUP_CELLS = 1 << 15
 _FREE = np.iinfo(np.int64).max
 
 
@@ -70,8 +72,8 @@ class ByteBpe:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), self.rank_order[at], -1)
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word. Words should be of similar length: the longest sets the width of all trees."""
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of each word. Words should be of similar length: the longest sets the width of all trees."""
         lengths = np.array([len(w) for w in words])
         # Positions 1..length hold symbols; the places around them stay free, so ends need no special case.
         width = 1 << int(lengths.max() + 1).bit_length()
@@ -99,31 +101,30 @@ class ByteBpe:
             following, previous = after[row, gone], before[row, at]
             ids[row, at], ids[row, gone] = self.merged[rank], -1
             after[row, at], before[row, following] = following, at
-            rows = np.concatenate([row, row, row])
-            leaves = np.concatenate([previous, at, gone])
+            rows, leaves = np.concatenate([row, row]), np.concatenate([previous, at])
             ranks = self._ranks(ids[rows, leaves], ids[rows, after[rows, leaves]])
-            ranks[2 * len(row):] = -1
-            nodes = leaves + width
-            tree[rows, nodes] = np.where(ranks >= 0, ranks * width + leaves, _FREE)
+            tree[row, gone + width] = _FREE
+            tree[rows, leaves + width] = np.where(ranks >= 0, ranks * width + leaves, _FREE)
+            rows, nodes = np.concatenate([rows, row]), np.concatenate([leaves, gone]) + width
             while nodes[0] > 1:
                 nodes >>= 1
                 tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
-        return [own[own >= 0] for own in ids]
+        left = ids >= 0
+        packed = ids[left].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(left.sum(axis=1))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, tokens: set[str]) -> dict[str, bytes]:
         """Packed ids of new pre-tokens, merged in groups of similar length and bounded size."""
         known: dict[str, bytes] = {}
-        todo = sorted(((t, t.encode()) for t in tokens), key=lambda x: len(x[1]))
-        start = 0
-        while start < len(todo):
-            limit = max(16, 2 * len(todo[start][1]))
-            end = start + 1
-            while end < len(todo) and len(todo[end][1]) <= limit and (end - start + 1) * limit < 400_000:
-                end += 1
-            group = todo[start:end]
-            for (token, _), ids in zip(group, self.merge([b for _, b in group])):
-                known[token] = ids.astype("<u4").tobytes()
-            start = end
+        by_width: dict[int, list[str]] = {}
+        for token in tokens:
+            by_width.setdefault((len(token.encode()) + 1).bit_length(), []).append(token)
+        for bits, same in by_width.items():
+            step = max(1, GROUP_CELLS >> bits)
+            for i in range(0, len(same), step):
+                group = same[i:i + step]
+                known.update(zip(group, self.merge([t.encode() for t in group])))
         return known
 
     def split(self, text: str) -> list[str]:
@@ -180,13 +181,21 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
     Null and empty texts have no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return add_text_columns(docs, f"{ids_col} binary", lambda: lambda texts: [
-        pa.array(_vocabulary(shared.value).encode(texts), pa.binary())], text_col, keep)
+
+    def start():
+        vocabulary = _vocabulary(shared.value)
+        return lambda texts: [pa.array(vocabulary.encode(texts), pa.binary())]
+
+    return add_text_columns(docs, f"{ids_col} binary", start, text_col, keep)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_col: str = "decoded",
            keep: list[str] | None = None) -> DataFrame:
     """Add ``text_col``: the text that the packed ids of ``ids_col`` spell; no ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return add_text_columns(encoded, f"{text_col} string", lambda: lambda values: [
-        [_vocabulary(shared.value).decode(v) for v in values]], ids_col, keep)
+
+    def start():
+        vocabulary = _vocabulary(shared.value)
+        return lambda values: [[vocabulary.decode(v) for v in values]]
+
+    return add_text_columns(encoded, f"{text_col} string", start, ids_col, keep)

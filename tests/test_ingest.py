@@ -50,12 +50,17 @@ def test_reasons(spark):
         _line(seller_id=...),
         _line(action_type=17),
         _line() + " trailing",
+        _line() + _line(),
+        _line() + "," + _line(),
+        _line() + " junk}",
+        _line() + "] junk}",
+        "\t" + _line() + " \r",
     ]
     reasons = [r["reason"] for r in _parse(spark, lines)]
     assert reasons == [None, "not_json", "not_json", "not_json", "not_json", "not_json",
                        "bad_timestamp", "bad_timestamp", "bad_timestamp", "bad_timestamp", "bad_timestamp",
                        "bad_timestamp", "bad_timestamp", "missing_required", "missing_required",
-                       "missing_required", "not_json"]
+                       "missing_required", "not_json", "not_json", "not_json", "not_json", "not_json", None]
 
 
 def test_accepted_timestamp_forms(spark):

@@ -3,7 +3,7 @@
 A line is boilerplate if more documents of its host have it than the host's
 limit allows. Lines are compared by the hash of their normalised form (lower
 case, single spaces). Near copies of one document count once: a document is
-known by its smallest line hash, which copies have in common. Otherwise every
+known by its longest other line, which copies have in common. Otherwise every
 line of a widely copied document would pass for boilerplate, and the document
 would vanish with all its copies; removing copies is left to deduplication.
 
@@ -101,11 +101,15 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), id_col: str = "doc_id
         "_n", F.monotonically_increasing_id()).write.parquet(path)
     measures = spark.read.parquet(path)
 
+    longest = F.slice(F.array_sort(F.transform(
+        F.arrays_zip("lines", "line_words"), lambda x: F.struct(-x["line_words"], x["lines"].alias("line")))), 1, 2)["line"]
     lines = measures.select(
-        "_n", "host", F.array_min("lines").alias("document"),
+        "_n", "host", longest.alias("longest"),
         F.posexplode(F.arrays_zip("lines", "line_words")).alias("place", "line"),
     ).where("line.line_words > 0").select(
-        "_n", "document", "place", "host", F.xxhash64("host", "line.lines").alias("line"),
+        "_n", F.coalesce(F.when(F.get("longest", F.lit(0)) != F.col("line.lines"), F.get("longest", F.lit(0)))
+                         .otherwise(F.get("longest", F.lit(1))), F.lit(0)).alias("document"),
+        "place", "host", F.xxhash64("host", "line.lines").alias("line"),
         F.col("line.line_words").alias("words"))
     hosts = measures.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("documents"))
     (

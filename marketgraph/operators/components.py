@@ -8,12 +8,15 @@ The algorithm alternates the large-star and small-star rounds of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014), on the set
 of distinct undirected pairs ``(u, v)`` with ``u > v``. Each round is a few
 aggregates and equi-joins on the vertex key, so it never builds neighbour
-lists: a hub vertex is absorbed by partial aggregation and the adaptive
-skew-join split. The number of rounds grows polylogarithmically with the
-graph, not with its diameter. Every round is written as a table under the
-session's checkpoint folder, so the lineage stays short and a lost executor
-only recomputes the current round. The loop stops at a star forest, where every
-pair points from a vertex to its component's smallest id.
+lists. A hub vertex is absorbed by partial aggregation; its join with the
+smallest neighbours is split by adaptive execution, which only does so if no
+aggregate stands between shuffle and join. So the smallest neighbours are
+written as a table first. The number of rounds grows polylogarithmically with
+the graph, not with its diameter. Every step is written under the session's
+checkpoint folder, so the lineage stays short and a lost executor only
+recomputes the current step; tables of earlier rounds are removed. The loop
+stops at a star forest, where every pair points from a vertex to its
+component's smallest id.
 """
 
 from __future__ import annotations
@@ -35,10 +38,10 @@ def undirected_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     )
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _large_star(pairs: DataFrame, keep) -> DataFrame:
     """Link every strictly larger neighbour of ``x`` to the smallest of ``x`` and its neighbours."""
     both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = keep(both.groupBy("u").agg(F.min("v").alias("m")), "large-smallest")
     return (
         both.where(F.col("v") > F.col("u"))
         .join(smallest, "u")
@@ -47,9 +50,9 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
+def _small_star(pairs: DataFrame, keep) -> DataFrame:
     """Link ``x`` and all its smaller neighbours to the smallest of them."""
-    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = keep(pairs.groupBy("u").agg(F.min("v").alias("m")), "small-smallest")
     linked = pairs.join(smallest, "u").select(F.inline(F.array(
         F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
         F.struct(F.col("u").alias("u"), F.col("m").alias("v")),
@@ -65,21 +68,26 @@ def _is_star_forest(pairs: DataFrame) -> bool:
     return forked.unionByName(chained).isEmpty()
 
 
-def _materialize(df: DataFrame, folder: str, step: int) -> DataFrame:
-    """Write one round's pairs to the shared scratch folder and read them back: the lineage ends here."""
-    path = f"{folder}/round-{step:03d}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 class RoundTables:
-    """Keeps each round as a table under a new folder of the session's checkpoint folder (large graphs)."""
+    """Keeps each step of a round as a table under a new folder of the session's checkpoint folder (large graphs)."""
 
     def __init__(self, spark):
+        self.spark = spark
         self.folder = scratch_dir(spark, "components")
 
-    def __call__(self, df: DataFrame, step: int) -> DataFrame:
-        return _materialize(df, self.folder, step)
+    def step(self, df: DataFrame, number: int, name: str) -> DataFrame:
+        """Write a step's result and read it back: the lineage ends here."""
+        path = f"{self.folder}/round-{number:03d}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def finish(self, df: DataFrame, number: int) -> DataFrame:
+        """Write a round's result, then remove the tables this run wrote for the round before."""
+        result = self.step(df, number, "pairs")
+        if number > 1:
+            before = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/round-{number - 1:03d}")
+            before.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(before, True)
+        return result
 
 
 class PersistedRounds:
@@ -92,7 +100,12 @@ class PersistedRounds:
     def __init__(self):
         self.frames: list[DataFrame] = []
 
-    def __call__(self, df: DataFrame, step: int) -> DataFrame:
+    def step(self, df: DataFrame, number: int, name: str) -> DataFrame:
+        """Small tables need no step of their own."""
+        return df
+
+    def finish(self, df: DataFrame, number: int) -> DataFrame:
+        """Cache a round's result."""
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         kept.count()
         self.frames.append(kept)
@@ -116,7 +129,11 @@ def component_pointers(pairs: DataFrame, max_rounds: int = config.MAX_COMPONENT_
     keep = rounds if rounds is not None else RoundTables(pairs.sparkSession)
     current = pairs
     for step in range(1, max_rounds + 1):
-        current = keep(_small_star(_large_star(current)), step)
+        def keep_step(df, name, number=step):
+            return keep.step(df, number, name)
+
+        linked = keep_step(_large_star(current, keep_step), "large")
+        current = keep.finish(_small_star(linked, keep_step), step)
         if _is_star_forest(current):
             return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketgraph.operators import components as cc
 
@@ -92,3 +93,26 @@ def test_random_graphs_match_union_find(spark, pairs, lonely):
     edges = [(f"n{a:02d}", f"n{b:02d}") for a, b in pairs]
     ids = sorted({f"n{i:02d}" for i in lonely} | {x for e in edges for x in e})
     assert _components(spark, ids, edges) == _union_find(ids, edges)
+
+
+def test_hub_join_is_split(spark):
+    """A star around one vertex: the join of its pairs runs in several tasks, and the result is one component."""
+    edges = spark.range(0, 400_000, 1, 8).select(F.lit("b").alias("src"), F.md5(F.concat(F.lit("c"), F.col("id"))).alias("dst"))
+    edges = edges.where("dst > 'c'")
+    tight = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+             "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in tight}
+    for key, value in tight.items():
+        spark.conf.set(key, value)
+    try:
+        rounds = cc.RoundTables(spark)
+        linked = cc._large_star(cc.undirected_pairs(edges), lambda df, name: rounds.step(df, 1, name))
+        linked.collect()
+        assert "skew" in linked._jdf.queryExecution().executedPlan().toString()
+        components = cc.connected_components(None, edges)
+        assert components.select("component").distinct().count() == 1
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -102,7 +102,7 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), id_col: str = "doc_id
     measures = spark.read.parquet(path)
 
     longest = F.slice(F.array_sort(F.transform(
-        F.arrays_zip("lines", "line_words"), lambda x: F.struct(-x["line_words"], x["lines"].alias("line")))), 1, 2)["line"]
+        F.arrays_zip("lines", "line_words"), lambda x: F.struct(-x["line_words"], x["lines"]))), 1, 2)["lines"]
     lines = measures.select(
         "_n", "host", longest.alias("longest"),
         F.posexplode(F.arrays_zip("lines", "line_words")).alias("place", "line"),

@@ -41,10 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their token ids (packed), the number of ids, and whether the ids decode to the text."""
-    file = jobs.tokenizer_file("byte_bpe_50k.json")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, file), file)
-    return decoded.select(*docs.columns, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    both = byte_bpe.encode_and_decode(docs, jobs.tokenizer_file("byte_bpe_50k.json"), decoded_col="_decoded")
+    return both.withColumns({
+        "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
+        "round_trip": F.col("_decoded") == F.coalesce("text", F.lit("")),
+    }).drop("_decoded")
 
 
 STAGES = [

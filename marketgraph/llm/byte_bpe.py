@@ -199,3 +199,22 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "token_ids",
         return lambda values: [[vocabulary.decode(v) for v in values]]
 
     return add_text_columns(encoded, f"{text_col} string", start, ids_col, keep)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids",
+                      decoded_col: str = "decoded", keep: list[str] | None = None) -> DataFrame:
+    """Add ``ids_col`` as :func:`encode` does and ``decoded_col``, the text that these ids spell.
+
+    Both in one pass: a task needs one worker and one vocabulary, and the texts travel once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def start():
+        vocabulary = _vocabulary(shared.value)
+
+        def compute(texts):
+            packed = vocabulary.encode(texts)
+            return [pa.array(packed, pa.binary()), [vocabulary.decode(ids) for ids in packed]]
+        return compute
+
+    return add_text_columns(docs, f"{ids_col} binary, {decoded_col} string", start, text_col, keep)

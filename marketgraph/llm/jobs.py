@@ -62,12 +62,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again: token counts and digests of both."""
     file = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    docs = read_table(spark, tables_dir, "documents")
-    encoded = byte_bpe.encode(docs, file, keep=["doc_id"]).select(
-        "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"))
-    return byte_bpe.decode(encoded, file, keep=["doc_id", "n_tokens", "ids_sha256"]).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    both = byte_bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), file, keep=["doc_id"])
+    return both.select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,18 +48,20 @@ def add_text_columns(docs: DataFrame, new_columns: str, start: Callable[[], Call
     added = StructType.fromDDL(new_columns)
     names = {f.name.lower() for f in added}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
-    source = docs.select(F.col(text_col).alias("_value"), *kept)
-    schema = StructType([*source.schema.fields[1:], *added.fields])
+    # A text that is carried along travels to the worker only once.
+    place = kept.index(text_col) if text_col in kept else len(kept)
+    source = docs.select(*kept) if place < len(kept) else docs.select(*kept, F.col(text_col).alias("_value"))
+    schema = StructType([*source.schema.fields[:len(kept)], *added.fields])
     empty = b"" if docs.schema[text_col].dataType.typeName() == "binary" else ""
 
     def run(batches):
         arrow = to_arrow_schema(schema)
         compute = start()
         for batch in batches:
-            for piece in pieces(batch, 0):
-                values = [empty if v is None else v for v in piece.column(0).to_pylist()]
+            for piece in pieces(batch, place):
+                values = [empty if v is None else v for v in piece.column(place).to_pylist()]
                 made = compute(values)
-                columns = [*piece.columns[1:], *made]
+                columns = [*piece.columns[:len(kept)], *made]
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(t) if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, arrow.types)],
                     schema=arrow)

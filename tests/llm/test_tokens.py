@@ -26,6 +26,8 @@ def test_byte_bpe_equals_the_library(spark):
     rows = byte_bpe.decode(byte_bpe.encode(docs, file), file).collect()
     library = Tokenizer.from_file(file)
     assert len(rows) == len(TEXTS)
+    assert sorted(byte_bpe.encode_and_decode(docs, file).collect(), key=lambda r: r["doc_id"]) == sorted(
+        rows, key=lambda r: r["doc_id"])
     for row in rows:
         ids = library.encode(TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids

@@ -39,10 +39,15 @@ GROUP = ["window_start", "product_cat", "action_type"]
 
 
 def file_batches(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """``(source_file, arrival_time, batch_id)``: files in arrival order, ``max_files`` per batch."""
-    files = events.groupBy("source_file").agg(F.min("arrival_time").alias("arrival_time"))
+    """``(source_file, arrival_time, latest_event, batch_id)``: files in arrival order, ``max_files`` per batch.
+
+    ``latest_event`` is the latest event time of the file's valid rows (null if it has none).
+    """
+    files = events.groupBy("source_file").agg(
+        F.min("arrival_time").alias("arrival_time"),
+        F.max(F.when(is_valid(), F.col("event_time"))).alias("latest_event"))
     numbered = sequence_numbers(files, [F.col("arrival_time"), F.col("source_file")], "file_seq")
-    return numbered.select("source_file", "arrival_time",
+    return numbered.select("source_file", "arrival_time", "latest_event",
                            F.floor(F.col("file_seq") / F.lit(max_files)).cast("long").alias("batch_id"))
 
 
@@ -52,16 +57,10 @@ def batched_events(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIG
     return events.where(is_valid()).join(batches, "source_file")
 
 
-def batch_watermarks(batched: DataFrame, batch_ids: DataFrame,
-                     delay_seconds: int = config.WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """``(batch_id, watermark)`` for every batch id; null where no earlier batch had a valid row.
-
-    ``batch_ids`` lists every micro-batch (0, 1, 2, ... without gaps), also
-    those without a valid row, so the chunked running max has a dense key.
-    """
-    per_batch = batched.groupBy("batch_id").agg(F.max("event_time").alias("max_event"))
-    dense = batch_ids.join(per_batch, "batch_id", "left")
-    with_prev = exclusive_running_max(dense, "batch_id", "max_event", "_prev_max")
+def batch_watermarks(batches: DataFrame, delay_seconds: int = config.WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """``(batch_id, watermark)`` for every batch of :func:`file_batches`; null where no earlier batch had a valid row."""
+    per_batch = batches.groupBy("batch_id").agg(F.max("latest_event").alias("latest_event"))
+    with_prev = exclusive_running_max(per_batch, "batch_id", "latest_event", "_prev_max")
     return with_prev.select(
         "batch_id",
         (F.col("_prev_max") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"),
@@ -74,12 +73,12 @@ def window_assignments(events: DataFrame, max_files: int = config.MAX_FILES_PER_
                        batches: DataFrame | None = None) -> DataFrame:
     """One row per valid event and sliding window, with its batch, watermark and ``accepted`` flag.
 
+    Batch and watermark are joined per file first, so the events are joined once.
     ``batches`` is the result of :func:`file_batches` when the caller already has it.
     """
     batches = file_batches(events, max_files) if batches is None else batches
-    batched = events.where(is_valid()).join(batches.select("source_file", "batch_id"), "source_file")
-    marks = batch_watermarks(batched, batches.select("batch_id").distinct(), delay_seconds)
-    with_mark = batched.join(marks, "batch_id")
+    files = batches.select("source_file", "batch_id").join(batch_watermarks(batches, delay_seconds), "batch_id")
+    with_mark = events.where(is_valid()).join(files, "source_file")
     windowed = with_mark.withColumn("window", window_column("event_time", length, slide))
     return windowed.select(
         "*",

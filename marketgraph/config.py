@@ -18,6 +18,9 @@ MAX_FILES_PER_TRIGGER = 20
 # Micro-batch cadence of the long-running streaming application.
 TRIGGER_INTERVAL = "5 seconds"
 
+# A longer pause between two actions of a user starts a new session.
+SESSION_PAUSE_SECONDS = 1800
+
 # Reporting page: vertices drawn in the bounded graph view, cities in the top list.
 VIEW_VERTEX_CAP = 100
 TOP_K = 10

@@ -78,6 +78,35 @@ def user_engagement(events: DataFrame) -> DataFrame:
     )
 
 
+def user_sessions(events: DataFrame, pause_seconds: int = config.SESSION_PAUSE_SECONDS) -> DataFrame:
+    """Per visit of a user: first and last action, actions, distinct listings and purchases.
+
+    A pause of more than ``pause_seconds`` starts a new session. Actions
+    within one time slice of that length are never further apart, so rows
+    are first reduced to slices: however active a user is, only one row per
+    slice goes through the window that finds the pauses.
+    """
+    pause = F.lit(pause_seconds * 1_000_000)
+    time = F.unix_micros("event_time")
+    touched = events.groupBy("user_id", (time - F.pmod(time, pause)).alias("_slice"), "product_id").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+        F.count(F.lit(1)).alias("_actions"), F.count_if(_is(config.PURCHASE)).alias("_purchases"))
+    in_order = Window.partitionBy("user_id").orderBy("_slice")
+    before = F.lag("_end").over(in_order)
+    starts = before.isNull() | (F.unix_micros("_begin") - F.unix_micros(before) > pause)
+    slices = (
+        touched.groupBy("user_id", "_slice").agg(F.min("_first").alias("_begin"), F.max("_last").alias("_end"))
+        .withColumn("_start", F.when(starts, F.col("_begin")))
+        .select("user_id", "_slice", F.max("_start").over(in_order).alias("session_start"))
+    )
+    return touched.join(slices, ["user_id", "_slice"]).groupBy("user_id", "session_start").agg(
+        F.max("_last").alias("session_end"),
+        F.sum("_actions").alias("action_count"),
+        F.count_distinct("product_id").alias("listings"),
+        F.sum("_purchases").alias("purchases"),
+    )
+
+
 def user_home_city(events: DataFrame) -> DataFrame:
     """Each user's most reported city (ties: smallest in code point order) and number of cities."""
     per_city = (

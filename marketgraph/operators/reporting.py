@@ -30,6 +30,23 @@ def latest_graph(t: SnapshotTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return batch, snap.rows_of_single_batch(t.vertices, batch), snap.rows_of_single_batch(t.edges, batch)
 
 
+def _latest_measured_batch(t: SnapshotTables) -> DataFrame:
+    return snap.latest_complete_graph_batch(
+        t.commits.where(F.col("table_name").isin("vertices", "edges")).unionByName(
+            t.measure_commits.where(F.col("table_name").isin("degrees", "components"))),
+        ("vertices", "edges", "degrees", "components"))
+
+
+def degree_table(t: SnapshotTables) -> DataFrame:
+    """Degrees of the newest batch whose vertices, edges, degrees and components are all complete."""
+    return snap.rows_of_single_batch(t.degrees, _latest_measured_batch(t))
+
+
+def component_table(t: SnapshotTables) -> DataFrame:
+    """Components of the same batch as :func:`degree_table`."""
+    return snap.rows_of_single_batch(t.components, _latest_measured_batch(t))
+
+
 def vertices_latest(t: SnapshotTables) -> DataFrame:
     return latest_graph(t)[1].select("id", "type", "label")
 

@@ -72,6 +72,20 @@ SELECT user_id, count(*) AS action_count, count(DISTINCT product_id) AS listings
 FROM valid GROUP BY user_id"""
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, split at pauses of over 30 minutes: length, actions, listings and purchases."""
+    return a.user_sessions(events_of(spark, tables_dir))
+
+
+USER_SESSIONS_SQL = f"""WITH {VALID_EVENTS_SQL},
+g AS (SELECT *, coalesce(epoch_us(event_time) - epoch_us(lag(event_time) OVER (
+               PARTITION BY user_id ORDER BY event_time)) > 1800000000, true) AS starts FROM valid),
+s AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY user_id ORDER BY event_time) AS session FROM g)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS action_count,
+       count(DISTINCT product_id) AS listings, count(*) FILTER (WHERE action_type = 'ACHAT') AS purchases
+FROM s GROUP BY user_id, session"""
+
+
 def user_home_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's most reported city, its row count and the number of cities."""
     return a.user_home_city(events_of(spark, tables_dir))

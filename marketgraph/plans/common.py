@@ -21,7 +21,7 @@ valid AS (
   WHERE event_time IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
     AND seller_id IS NOT NULL AND action_type IS NOT NULL)"""
 
-GRAPH_SQL = VALID_EVENTS_SQL + """,
+GRAPH_TABLES_SQL = """
 vertices AS (
   SELECT user_id AS id, 'USER' AS type, user_city AS label FROM valid
   UNION SELECT seller_id, 'SELLER', seller_id FROM valid
@@ -31,6 +31,8 @@ edges AS (
   UNION ALL
   SELECT src, dst, 'PROPOSE' FROM (SELECT DISTINCT seller_id AS src, product_id AS dst FROM valid))"""
 
+GRAPH_SQL = f"{VALID_EVENTS_SQL},{GRAPH_TABLES_SQL}"
+
 
 def events_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events of a dataset folder."""

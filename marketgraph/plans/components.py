@@ -21,13 +21,14 @@ def connected_components(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 # Reachability from every vertex to smaller ids; the smallest reachable id labels the component.
-_COMPONENTS_SQL = f"""{GRAPH_SQL},
+REACH_SQL = """
 und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
 reach(id, root) AS (
   SELECT DISTINCT id, id FROM vertices
   UNION
   SELECT u.b, r.root FROM reach r JOIN und u ON u.a = r.id WHERE r.root < u.b),
 comps AS (SELECT id, min(root) AS component FROM reach GROUP BY id)"""
+_COMPONENTS_SQL = f"{GRAPH_SQL},{REACH_SQL}"
 
 CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {_COMPONENTS_SQL} SELECT id, component FROM comps"
 

@@ -51,6 +51,29 @@ def snapshot_edges_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 SNAPSHOT_EDGES_LATEST_SQL = f"WITH {COMMITTED_SQL} SELECT src, dst, relationship FROM le"
 
 
+def snapshot_degree_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degrees as the graph job wrote them, from the newest batch whose four graph tables are complete."""
+    return r.degree_table(_tables(spark, tables_dir))
+
+
+_MEASURED_SQL = """
+WITH c AS (SELECT batch_id, table_name FROM snapshot_commits WHERE table_name IN ('vertices', 'edges')
+           UNION SELECT batch_id, table_name FROM measure_commits WHERE table_name IN ('degrees', 'components')),
+measured AS (SELECT max(batch_id) AS batch_id FROM (SELECT batch_id FROM c GROUP BY batch_id HAVING count(*) = 4))"""
+
+SNAPSHOT_DEGREE_TABLE_SQL = f"""{_MEASURED_SQL}
+SELECT batch_id, id, in_degree, out_degree, degree FROM degree_snapshots JOIN measured USING (batch_id)"""
+
+
+def snapshot_component_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components as the graph job wrote them, from the same batch as the degrees."""
+    return r.component_table(_tables(spark, tables_dir))
+
+
+SNAPSHOT_COMPONENT_TABLE_SQL = f"""{_MEASURED_SQL}
+SELECT batch_id, id, component FROM component_snapshots JOIN measured USING (batch_id)"""
+
+
 def snapshot_graph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts of the newest complete graph snapshot, with its batch id (null if none)."""
     return r.graph_counts_latest(_tables(spark, tables_dir))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketgraph.operators import graph as g
-from marketgraph.plans.common import GRAPH_SQL
+from marketgraph.plans.common import GRAPH_SQL, VALID_EVENTS_SQL
+from marketgraph.plans.components import CONNECTED_COMPONENTS_SQL
 from marketgraph.plans.ingest import JSON_BATCH_INGEST_SQL, ingest_lines, read_event_lines
 from marketgraph.sources.events import read_listing_events
 from marketgraph.streaming import backfill as bf
@@ -32,8 +33,8 @@ def stream_metrics_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each valid row and window it was dropped from by the watermark."""
-    return bf.stream_late_drops(read_listing_events(spark, tables_dir))
+    """Each valid row and window that a metrics query in Spark's default mode drops by the watermark."""
+    return bf.stream_late_drops(read_listing_events(spark, tables_dir), batches_behind=2)
 
 
 def stream_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def stream_graph_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB reference SQL: micro-batches of 20 files in arrival order, watermark per batch, window acceptance.
-STREAM_SQL = """
+_STREAM_SQL = """
 files AS (SELECT source_file, min(arrival_time) AS arrival_time FROM listing_events GROUP BY source_file),
 fb AS (SELECT source_file, (row_number() OVER (ORDER BY arrival_time, source_file) - 1) // 20 AS batch_id
        FROM files),
@@ -90,7 +91,7 @@ valid AS (
   WHERE event_time IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
     AND seller_id IS NOT NULL AND action_type IS NOT NULL),
 pb AS (SELECT batch_id, max(event_time) AS mx FROM valid GROUP BY batch_id),
-wm AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+wm AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND <behind> PRECEDING)
                         - INTERVAL 120 SECOND AS watermark FROM pb),
 w AS (SELECT v.*, wm.watermark,
              TIMESTAMPTZ '1970-01-01 00:00:00+00'
@@ -99,6 +100,7 @@ w AS (SELECT v.*, wm.watermark,
 a AS (SELECT *, window_start + INTERVAL 60 SECOND AS window_end,
              (watermark IS NULL OR window_start + INTERVAL 60 SECOND > watermark) AS accepted FROM w),
 acc AS (SELECT * FROM a WHERE accepted)"""
+STREAM_SQL = _STREAM_SQL.replace("<behind>", "1")
 
 _MEAN = ("CASE WHEN {n} > 0 THEN sign({s}) * ((2 * abs(CAST({s} * 1000000 AS HUGEINT)) + {n} * 10000)"
          " // (2 * {n} * 10000)) / 100.0 END")
@@ -141,7 +143,7 @@ SELECT pf.batch_id, pf.files, pf.rows, pf.valid_rows, pw.max_event_time, pw.wate
        coalesce(pw.dropped_window_rows, 0) AS dropped_window_rows
 FROM pf LEFT JOIN pw USING (batch_id)"""
 
-STREAM_LATE_DROPS_SQL = f"""WITH {STREAM_SQL}
+STREAM_LATE_DROPS_SQL = f"""WITH {_STREAM_SQL.replace("<behind>", "2")}
 SELECT batch_id, source_file, event_time, user_id, product_id, product_cat, action_type, window_start, watermark
 FROM a WHERE NOT accepted"""
 
@@ -175,3 +177,23 @@ reach(id, root) AS (
 SELECT id, min(root) AS component FROM reach GROUP BY id"""
 
 STREAM_GRAPH_CUMULATIVE_SQL = f"WITH {GRAPH_SQL} SELECT src, dst, relationship FROM edges"
+
+
+def stream_graph_cumulative_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of the cumulative graph after the whole stream."""
+    return bf.cumulative_components(read_listing_events(spark, tables_dir))
+
+
+STREAM_GRAPH_CUMULATIVE_COMPONENTS_SQL = CONNECTED_COMPONENTS_SQL
+
+
+def stream_unique_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event once, although files are listed twice and events are sent again, with its first delivery."""
+    return bf.unique_events(read_listing_events(spark, tables_dir))
+
+
+STREAM_UNIQUE_EVENTS_SQL = f"""WITH {VALID_EVENTS_SQL},
+n AS (SELECT *, row_number() OVER (
+        PARTITION BY event_time, user_id, user_city, product_id, product_cat, seller_id, action_type, price
+        ORDER BY arrival_time, source_file) AS copy FROM valid)
+SELECT * EXCLUDE (copy) FROM n WHERE copy = 1"""

@@ -44,11 +44,22 @@ COMMIT_SCHEMA = StructType([
     StructField("committed_at", TimestampType()),
 ])
 
+DEGREE_SNAPSHOT_SCHEMA = StructType([
+    StructField("batch_id", LongType()), StructField("id", StringType()), StructField("in_degree", LongType()),
+    StructField("out_degree", LongType()), StructField("degree", LongType()),
+])
+
+COMPONENT_SNAPSHOT_SCHEMA = StructType([
+    StructField("batch_id", LongType()), StructField("id", StringType()), StructField("component", StringType()),
+])
+
 # Snapshot table of each logical output, as named in the commit table.
 SNAPSHOT_TABLES = {
     "vertices": ("vertex_snapshots", VERTEX_SNAPSHOT_SCHEMA),
     "edges": ("edge_snapshots", EDGE_SNAPSHOT_SCHEMA),
     "metrics": ("metric_snapshots", METRIC_SNAPSHOT_SCHEMA),
+    "degrees": ("degree_snapshots", DEGREE_SNAPSHOT_SCHEMA),
+    "components": ("component_snapshots", COMPONENT_SNAPSHOT_SCHEMA),
 }
 
 
@@ -67,14 +78,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def read_snapshot(spark: SparkSession, tables_dir: str, table_name: str) -> DataFrame:
-    """Snapshot rows of ``vertices``, ``edges`` or ``metrics``; empty if the table is absent."""
+    """Snapshot rows of one of ``SNAPSHOT_TABLES``; empty if the table is absent."""
     name, schema = SNAPSHOT_TABLES[table_name]
     return read_or_empty(spark, table_path(tables_dir, name), schema)
 
 
-def read_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The commit table; empty if absent."""
-    return read_or_empty(spark, table_path(tables_dir, "snapshot_commits"), COMMIT_SCHEMA)
+def read_commits(spark: SparkSession, tables_dir: str, name: str = "snapshot_commits") -> DataFrame:
+    """A commit table; empty if absent."""
+    return read_or_empty(spark, table_path(tables_dir, name), COMMIT_SCHEMA)
 
 
 def committed_batches(commits: DataFrame, table_name: str) -> DataFrame:
@@ -82,15 +93,15 @@ def committed_batches(commits: DataFrame, table_name: str) -> DataFrame:
     return commits.where(F.col("table_name") == table_name).select("batch_id").distinct()
 
 
-def latest_complete_graph_batch(commits: DataFrame) -> DataFrame:
-    """Zero or one row: the greatest batch id committed for both vertices and edges."""
-    both = (
-        commits.where(F.col("table_name").isin("vertices", "edges"))
+def latest_complete_graph_batch(commits: DataFrame, tables: tuple[str, ...] = ("vertices", "edges")) -> DataFrame:
+    """Zero or one row: the greatest batch id committed for all of ``tables``."""
+    complete = (
+        commits.where(F.col("table_name").isin(*tables))
         .groupBy("batch_id")
         .agg(F.count_distinct("table_name").alias("tables"))
-        .where(F.col("tables") == 2)
+        .where(F.col("tables") == len(tables))
     )
-    return both.agg(F.max("batch_id").alias("batch_id")).where(F.col("batch_id").isNotNull())
+    return complete.agg(F.max("batch_id").alias("batch_id")).where(F.col("batch_id").isNotNull())
 
 
 def latest_committed_batch(commits: DataFrame, table_name: str) -> DataFrame:
@@ -127,15 +138,20 @@ class SnapshotTables:
     """The per-batch outputs of the streaming jobs, as DataFrames.
 
     ``vertices`` (batch_id, id, type, label), ``edges`` (batch_id, src, dst,
-    relationship), ``metrics`` (batch_id and the window metric columns) and
-    ``commits`` (table_name, batch_id, committed_at). Rows of uncommitted
-    batches may be present; every reader filters by ``commits``.
+    relationship), ``metrics`` (batch_id and the window metric columns),
+    ``degrees`` and ``components`` (batch_id, id and the measure). Finished
+    writes are in ``commits`` (table_name, batch_id, committed_at), those of
+    degrees and components in ``measure_commits``. Rows of uncommitted
+    batches may be present; every reader filters by the commits.
     """
 
     vertices: DataFrame
     edges: DataFrame
     metrics: DataFrame
     commits: DataFrame
+    degrees: DataFrame
+    components: DataFrame
+    measure_commits: DataFrame
 
     @classmethod
     def from_folder(cls, spark: SparkSession, tables_dir: str) -> "SnapshotTables":
@@ -145,6 +161,9 @@ class SnapshotTables:
             edges=read_snapshot(spark, tables_dir, "edges"),
             metrics=read_snapshot(spark, tables_dir, "metrics"),
             commits=read_commits(spark, tables_dir),
+            degrees=read_snapshot(spark, tables_dir, "degrees"),
+            components=read_snapshot(spark, tables_dir, "components"),
+            measure_commits=read_commits(spark, tables_dir, "measure_commits"),
         )
 
 

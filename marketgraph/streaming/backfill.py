@@ -10,7 +10,10 @@ batch job over the parsed event table (one row per event, with its
 - files are numbered in arrival order (``arrival_time``, then name) and
   cut into micro-batches of ``max_files``;
 - the watermark of batch ``k`` is the latest valid event time of the batches
-  before it, minus the delay (none for the first batch);
+  before it, minus the delay (none for the first batch). That is the timing
+  of a query with one stateful operator and multi-operator mode off, as the
+  metrics job runs; in Spark's default mode the batch just before does not
+  count yet (``batches_behind=2``);
 - a row is accepted into each of its sliding windows whose end is after its
   batch's watermark, and dropped from the others.
 
@@ -33,7 +36,7 @@ from marketgraph.operators import graph as g
 from marketgraph.operators.ordering import exclusive_running_max, sequence_numbers
 from marketgraph.operators.windows import window_column
 from marketgraph.session import scratch_dir
-from marketgraph.sources.events import is_valid
+from marketgraph.sources.events import EVENT_FIELDS, is_valid
 
 GROUP = ["window_start", "product_cat", "action_type"]
 
@@ -57,12 +60,17 @@ def batched_events(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIG
     return events.where(is_valid()).join(batches, "source_file")
 
 
-def batch_watermarks(batches: DataFrame, delay_seconds: int = config.WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """``(batch_id, watermark)`` for every batch of :func:`file_batches`; null where no earlier batch had a valid row."""
+def batch_watermarks(batches: DataFrame, delay_seconds: int = config.WATERMARK_DELAY_SECONDS,
+                     batches_behind: int = 1) -> DataFrame:
+    """``(batch_id, watermark)`` of the batches of :func:`file_batches`, from event times ``batches_behind`` or more before.
+
+    The watermark is null where those batches had no valid row; the first
+    ``batches_behind - 1`` batches are left out.
+    """
     per_batch = batches.groupBy("batch_id").agg(F.max("latest_event").alias("latest_event"))
     with_prev = exclusive_running_max(per_batch, "batch_id", "latest_event", "_prev_max")
     return with_prev.select(
-        "batch_id",
+        (F.col("batch_id") + (batches_behind - 1)).alias("batch_id"),
         (F.col("_prev_max") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"),
     )
 
@@ -70,14 +78,15 @@ def batch_watermarks(batches: DataFrame, delay_seconds: int = config.WATERMARK_D
 def window_assignments(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER,
                        delay_seconds: int = config.WATERMARK_DELAY_SECONDS,
                        length: str = config.WINDOW_LENGTH, slide: str = config.WINDOW_SLIDE,
-                       batches: DataFrame | None = None) -> DataFrame:
+                       batches: DataFrame | None = None, batches_behind: int = 1) -> DataFrame:
     """One row per valid event and sliding window, with its batch, watermark and ``accepted`` flag.
 
     Batch and watermark are joined per file first, so the events are joined once.
     ``batches`` is the result of :func:`file_batches` when the caller already has it.
     """
     batches = file_batches(events, max_files) if batches is None else batches
-    files = batches.select("source_file", "batch_id").join(batch_watermarks(batches, delay_seconds), "batch_id")
+    marks = batch_watermarks(batches, delay_seconds, batches_behind)
+    files = batches.select("source_file", "batch_id").join(marks, "batch_id", "left")
     with_mark = events.where(is_valid()).join(files, "source_file")
     windowed = with_mark.withColumn("window", window_column("event_time", length, slide))
     return windowed.select(
@@ -206,9 +215,10 @@ def stream_metrics_changelog(events: DataFrame, max_files: int = config.MAX_FILE
     )
 
 
-def stream_late_drops(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
+def stream_late_drops(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER,
+                      batches_behind: int = 1) -> DataFrame:
     """Every valid row and window it was dropped from because its batch's watermark had passed."""
-    dropped = window_assignments(events, max_files).where(~F.col("accepted"))
+    dropped = window_assignments(events, max_files, batches_behind=batches_behind).where(~F.col("accepted"))
     return dropped.select("batch_id", "source_file", "event_time", "user_id", "product_id",
                           "product_cat", "action_type", "window_start", "watermark")
 
@@ -230,6 +240,21 @@ def last_batch_components(events: DataFrame, max_files: int = config.MAX_FILES_P
     return cc.connected_components(None, g.event_links(last_batch_events(events, max_files)))
 
 
+def unique_events(events: DataFrame) -> DataFrame:
+    """Each valid event once, with the file and arrival time of its first copy.
+
+    Rows are copies if all eight event fields are equal, nulls included.
+    """
+    return events.where(is_valid()).groupBy(*EVENT_FIELDS).agg(
+        F.min(F.struct("arrival_time", "source_file")).alias("_first")
+    ).select(*EVENT_FIELDS, "_first.source_file", "_first.arrival_time")
+
+
+def cumulative_components(events: DataFrame) -> DataFrame:
+    """Connected components of the graph of every valid event so far."""
+    return cc.connected_components(None, g.event_links(events.where(is_valid())))
+
+
 def cumulative_edges(events: DataFrame) -> DataFrame:
     """Edges of every valid event so far, offers deduplicated across batches."""
     return g.build_edges(events.where(is_valid()))

@@ -41,7 +41,12 @@ from marketgraph.operators import graph as g
 from marketgraph.operators.windows import window_column
 from marketgraph.sources import json_lines as jl
 from marketgraph.sources.events import LISTING_EVENTS_SCHEMA, valid_events
-from marketgraph.sources.snapshots import METRIC_SNAPSHOT_SCHEMA, SnapshotTables
+from marketgraph.sources.snapshots import (
+    COMPONENT_SNAPSHOT_SCHEMA,
+    DEGREE_SNAPSHOT_SCHEMA,
+    METRIC_SNAPSHOT_SCHEMA,
+    SnapshotTables,
+)
 from marketgraph.streaming.sinks import BatchTables
 
 VERTEX_SCHEMA = StructType([StructField("id", StringType()), StructField("type", StringType()),
@@ -72,14 +77,18 @@ def read_output(spark: SparkSession, output_root: str, table: str) -> DataFrame:
 def output_snapshots(spark: SparkSession, graph_root: str, metrics_root: str) -> SnapshotTables:
     """The graph and metrics jobs' outputs as snapshot tables for the reporting jobs."""
     graph, metrics = BatchTables(graph_root), BatchTables(metrics_root)
-    commits = (graph.commits(spark).where(F.col("table_name").isin("vertices", "edges"))
-               .unionByName(metrics.commits(spark).where(F.col("table_name") == "metrics"))
-               .select("table_name", "batch_id", "committed_at"))
+    graph_commits = graph.commits(spark).select("table_name", "batch_id", "committed_at")
+    commits = graph_commits.where(F.col("table_name").isin("vertices", "edges")).unionByName(
+        metrics.commits(spark).where(F.col("table_name") == "metrics").select("table_name", "batch_id", "committed_at"))
     return SnapshotTables(
         vertices=graph.read_visible(spark, "vertices", VERTEX_SCHEMA).select("batch_id", "id", "type", "label"),
         edges=graph.read_visible(spark, "edges", EDGE_SCHEMA).select("batch_id", "src", "dst", "relationship"),
         metrics=metrics.read_visible(spark, "metrics", METRIC_SCHEMA).select(*METRIC_SNAPSHOT_SCHEMA.fieldNames()),
         commits=commits,
+        degrees=graph.read_visible(spark, "degrees", DEGREE_SCHEMA).select(*DEGREE_SNAPSHOT_SCHEMA.fieldNames()),
+        components=graph.read_visible(spark, "components", COMPONENT_SCHEMA).select(
+            *COMPONENT_SNAPSHOT_SCHEMA.fieldNames()),
+        measure_commits=graph_commits.where(F.col("table_name").isin("degrees", "components")),
     )
 
 

@@ -51,3 +51,22 @@ def test_price_history_and_repeated_rows(spark):
     assert sorted_rows(repeated) == [("usr_0001", 200000.0, 2, 2)]
     # Exactly two minutes is not late; 121 seconds and two hours are.
     assert sorted_rows(q.late_arrival_report(events)) == [(dt.date(2024, 1, 1), 4, 2, 1, 7200.0)]
+
+
+def test_sessions_end_at_a_longer_pause(spark):
+    def event(time, user, product, action="AIME"):
+        return (ts(time), user, None, product, None, "s", action, 1.0)
+
+    # Made-up visits: a pause of exactly 30 minutes goes on, one microsecond more does not; one visit passes midnight.
+    events = events_df(spark, [
+        event("2024-01-01 10:20:00", "a", "p1"), event("2024-01-01 10:50:00", "a", "p2", "ACHAT"),
+        event("2024-01-01 10:50:00", "a", "p2", "ACHAT"), event("2024-01-01 11:20:00.000001", "a", "p1"),
+        event("2024-01-01 23:50:00", "b", "p1"), event("2024-01-02 00:10:00", "b", "p1"),
+        event("1969-12-31 23:45:00", "c", "p1"), event("1970-01-01 00:16:00", "c", "p1")])
+    assert sorted_rows(a.user_sessions(events)) == sorted_rows(spark.createDataFrame([
+        ("a", ts("2024-01-01 10:20:00"), ts("2024-01-01 10:50:00"), 3, 2, 2),
+        ("a", ts("2024-01-01 11:20:00.000001"), ts("2024-01-01 11:20:00.000001"), 1, 1, 0),
+        ("b", ts("2024-01-01 23:50:00"), ts("2024-01-02 00:10:00"), 2, 1, 0),
+        ("c", ts("1969-12-31 23:45:00"), ts("1969-12-31 23:45:00"), 1, 1, 0),
+        ("c", ts("1970-01-01 00:16:00"), ts("1970-01-01 00:16:00"), 1, 1, 0),
+    ], "user_id string, session_start timestamp, session_end timestamp, action_count long, listings long, purchases long"))

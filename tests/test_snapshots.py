@@ -93,3 +93,18 @@ def test_table_last_modified_reads_file_times(spark, workdir):
     assert row["last_modified_time"] == "22:13:20"
     missing = snap.table_last_modified(spark, os.path.join(workdir, "missing")).collect()[0]
     assert missing["last_modified"] is None and missing["last_modified_time"] == "—"
+
+
+def test_degrees_and_components_come_from_the_newest_complete_batch(spark, workdir):
+    _tables(spark, workdir)
+    t0 = ts("2026-03-02 10:00:00")
+    # Made-up history: batch 1 has degrees but its components were cut short, so batch 0 is the newest complete one.
+    _write(spark, workdir, "degree_snapshots", [(0, "usr_1", 0, 1, 1), (0, None, 0, 1, 1), (1, "usr_1", 0, 9, 9)],
+           snap.DEGREE_SNAPSHOT_SCHEMA)
+    _write(spark, workdir, "component_snapshots", [(0, "usr_1", "prod_1"), (1, "usr_1", "wrong")],
+           snap.COMPONENT_SNAPSHOT_SCHEMA)
+    assert plans.snapshot_degree_table(spark, workdir).count() == 0
+    _write(spark, workdir, "measure_commits", [("degrees", 0, t0), ("components", 0, t0), ("components", 0, t0),
+                                               ("degrees", 1, t0)], snap.COMMIT_SCHEMA)
+    assert sorted_rows(plans.snapshot_degree_table(spark, workdir)) == [(0, None, 0, 1, 1), (0, "usr_1", 0, 1, 1)]
+    assert sorted_rows(plans.snapshot_component_table(spark, workdir)) == [(0, "usr_1", "prod_1")]

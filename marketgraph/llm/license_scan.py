@@ -1,7 +1,6 @@
 """Licence scan with ordered signature rules, in SQL functions only.
 
-A text is scanned if it has any word that licence notices have; a rule's
-pattern runs only if the rule's keyword occurs. Detections overlap: a grant
+A rule's pattern runs on every text that has the rule's own keyword. Detections overlap: a grant
 contains a name, and one name contains another. A detection is dropped if its
 interval lies within that of a detection of higher priority, or within a
 longer one of equal priority. A text's score is the confidence of its surest
@@ -22,7 +21,6 @@ from marketgraph.llm.license_rules import Rule, signature_rules
 _WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 PHRASE_CONFIDENCE = 0.5
-NOTICE = r"(?i)licen[sc]|spdx|copyright|rights reserved|public domain|creativecommons|\bCC[ -]BY|\bCC0|\bGPL|beer-?ware"
 
 
 def _words(text: Column) -> Column:
@@ -48,7 +46,7 @@ def _phrase(text: Column, n_words: Column, words: tuple[str, ...]) -> Column:
 
 def _detections(text: Column, rules: list[Rule]) -> Column:
     """Array of every match of every rule whose keyword occurs: label, interval, priority, confidence."""
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
+    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.word).alias("word"), F.lit(r.keyword).alias("keyword"),
                                F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority"),
                                F.lit(r.confidence).alias("confidence")) for r in rules])
 
@@ -61,8 +59,10 @@ def _detections(text: Column, rules: list[Rule]) -> Column:
                                                  (start + size).alias("end"), rule["priority"].alias("priority"),
                                                  rule["confidence"].alias("confidence")))))
 
-    return _bound(F.lower(text), lambda lowered: F.flatten(F.transform(
-        F.filter(table, lambda rule: F.contains(lowered, rule["keyword"])), matches)))
+    words = F.array(*[F.lit(word) for word in sorted({r.word for r in rules})])
+    return _bound(F.lower(text), lambda lowered: _bound(
+        F.filter(words, lambda word: F.contains(lowered, word)), lambda present: F.flatten(F.transform(F.filter(
+            table, lambda rule: F.array_contains(present, rule["word"]) & F.contains(lowered, rule["keyword"])), matches))))
 
 
 def _total(sizes: Column) -> Column:
@@ -89,13 +89,12 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", rules: list[Rule] | N
     empty: no words, no labels, score 0. Columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    notice = F.regexp_like(text, F.lit(NOTICE))
-    phrases = F.when(notice, F.array(*[_phrase(text, F.col("n_words"), words) for words in PHRASES]))
+    phrases = F.when(F.contains(F.lower(text), F.lit("license")), F.array(*[_phrase(text, F.col("n_words"), words) for words in PHRASES]))
     labels = F.array(*[F.lit(label) for label in PHRASES.values()])
-    hits = F.when(notice, _bound(_detections(text, signature_rules() if rules is None else rules), _survivors))
+    hits = _bound(_detections(text, signature_rules() if rules is None else rules), _survivors)
     scanned = (
         docs.withColumn("n_words", _words(text))
-        .withColumn("_phrases", phrases).withColumn("detections", F.coalesce(hits, F.expr("array()")))
+        .withColumn("_phrases", phrases).withColumn("detections", hits)
     )
     found = F.array_sort(F.array_distinct(F.filter(
         F.transform("_phrases", lambda p, i: F.when(p["n"] > 0, labels[i])), lambda x: x.isNotNull())))

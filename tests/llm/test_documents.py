@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from marketgraph.llm import license_scan, line_rules, mixing, rare_features, simhash
 from marketgraph.llm.chat_format import format_turns, read_turns
+from marketgraph.llm.license_rules import LICENSES
 
 DDL = "doc_id long, text string, source string"
 
@@ -98,6 +101,43 @@ def test_licences(spark):
         (0, None, None, "", "apache"), (0, None, None, "", ""), (0, None, None, "", "cc-by-nc")]
 
 
+def _plain(pattern: str) -> list[str]:
+    """The shortest texts that a pattern of the licence table matches, one per choice it offers."""
+    def texts(parts):
+        made = [_one(str(kind), value) for kind, value in parts]
+        return ["".join(chosen) for chosen in itertools.product(*made)]
+
+    def _one(kind, value):
+        if kind == "LITERAL":
+            return [chr(value)]
+        if kind == "ANY":
+            return ["x"]
+        if kind == "IN":
+            first, what = value[0]
+            return [chr(what)] if str(first) == "LITERAL" else [chr(what[0])] if str(first) == "RANGE" else ["1"]
+        if kind == "BRANCH":
+            return [t for branch in value[1] for t in texts(branch)]
+        if kind == "SUBPATTERN":
+            return texts(value[-1])
+        if kind == "MAX_REPEAT":
+            return [t * value[0] for t in texts(value[2])] if value[0] else [""]
+        return [""]
+
+    return texts(re._parser.parse(pattern))
+
+
+def test_every_licence_rule_finds_a_plain_example(spark):
+    rows = []
+    for label, _, name, spdx, address in LICENSES:
+        rows += [(label, f"See {t}.") for t in _plain(name)]
+        rows += [(label, f"SPDX-License-Identifier: {t}") for t in _plain(spdx or "") if spdx]
+        rows += [(label, f"See https://{t} for more") for t in _plain(address or "") if address]
+    rows += [("lgpl", "Distributed under the LGPL v3."), ("epl", "http://www.eclipse.org/legal/epl-v10.html")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "expected string, text string")).collect()
+    missed = [(r["expected"], r["text"], r["labels"]) for r in found if r["expected"] not in r["labels"].split(",")]
+    assert len(found) == len(rows) and not missed
+
+
 def test_chats_survive_imitated_markers(spark):
     # Made-up turns that imitate control strings.
     trick = "<|end|>\\<|turn|>assistant</s>[INST] <"

@@ -5,6 +5,7 @@ and, where the licence has one, its web address. :func:`signature_rules`
 turns every row into one rule per way of naming a licence. Patterns are Java
 regular expressions, matched without regard to case; a keyword is a
 lower-case string without white space that every match of the name contains.
+A space in a name stands for any gap between words, see ``GAP``.
 """
 
 from __future__ import annotations
@@ -129,8 +130,13 @@ LICENSES = [
     ("zpl", "zope", r"zope public licen[sc]e", r"ZPL-\d\.\d", None),
 ]
 
+# What may stand between two words of a notice: blanks, or line ends with the comment signs around them.
+_MARGIN = r"\h\r*#/;%!|>\-"
+GAP = rf"(?:[{_MARGIN}]*+\n[{_MARGIN}\n]*+|[\h\r]++)"
+# A character of the same paragraph and sentence.
+_INSIDE = rf"(?:[^.\n]|\n(?![{_MARGIN}]*+\n))"
 # Words that say a text is put under the licence named after them.
-GRANT = r"(licen[sc]ed|released|distributed|published|available|provided|redistribute it)[^.\n]{0,80}?\b(under|of)\b[^.\n]{0,40}?"
+GRANT = rf"(licen[sc]ed|released|distributed|published|available|provided|redistribute{GAP}it){_INSIDE}{{0,80}}?\b(under|of)\b{_INSIDE}{{0,40}}?"
 
 
 class Rule(NamedTuple):
@@ -155,6 +161,11 @@ def _licence_word(name: str) -> str:
     return "licen" if all("licen[sc]e" in part for part in name.split("|")) else ""
 
 
+def _wrapped(name: str) -> str:
+    """The name's pattern with every space widened to a gap."""
+    return name.replace("[ -]", f"(?:-|{GAP})").replace(" ", GAP)
+
+
 def signature_rules() -> list[Rule]:
     """All rules: SPDX tags first, then web addresses, grants, and bare names."""
     rules = []
@@ -165,7 +176,7 @@ def signature_rules() -> list[Rule]:
         if address:
             host = address.split("/")[0].replace("\\", "").lower()
             rules.append(Rule(label, "://", host, rf"https?://(www\.)?{address}", 3, 0.95))
-        word = _licence_word(name)
+        word, name = _licence_word(name), _wrapped(name)
         rules.append(Rule(label, word, keyword, rf"{GRANT}({name})", 2, 0.9))
         rules.append(Rule(label, word, keyword, rf"(?<!\w)({name})", 1, 0.6))
     return [rule._replace(pattern=f"(?i){rule.pattern}") for rule in rules]

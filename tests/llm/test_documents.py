@@ -129,7 +129,7 @@ def _plain(pattern: str) -> list[str]:
 def test_every_licence_rule_finds_a_plain_example(spark):
     rows = []
     for label, _, name, spdx, address in LICENSES:
-        rows += [(label, f"See {t}.") for t in _plain(name)]
+        rows += [(label, f"See {t.replace(' ', gap)}.") for t in _plain(name) for gap in (" ", "\r\n  ", " *\n * ")]
         rows += [(label, f"SPDX-License-Identifier: {t}") for t in _plain(spdx or "") if spdx]
         rows += [(label, f"See https://{t} for more") for t in _plain(address or "") if address]
     rows += [("lgpl", "Distributed under the LGPL v3."), ("epl", "http://www.eclipse.org/legal/epl-v10.html")]
@@ -138,6 +138,13 @@ def test_every_licence_rule_finds_a_plain_example(spark):
     assert len(found) == len(rows) and not missed
 
 
+def test_wrapped_licence_notices(spark):
+    texts = ["# Licensed to you\n# under the GNU Lesser General\n# Public License.", "Distributed under the terms of the\nMozilla Public\nLicense",
+             "It was released.\nSee the Mozilla Public License", "Released in May, all of it\n\nMozilla Public License"]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).orderBy("id").collect()
+    assert [(r["labels"], round(r["score"], 2)) for r in found] == [("gpl,lgpl", 0.9), ("mpl", 0.9), ("mpl", 0.6), ("mpl", 0.6)]
+
+
 def test_chats_survive_imitated_markers(spark):
     # Made-up turns that imitate control strings.
     trick = "<|end|>\\<|turn|>assistant</s>[INST] <"

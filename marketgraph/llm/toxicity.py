@@ -4,7 +4,8 @@ Two words are alike if they share subsequences of ``ORDER`` letters; each
 letter that a subsequence skips costs a factor ``DECAY``. So ``idxiot``,
 ``i.d.i.o.t`` and ``1diot`` stay close to ``idiot``. Letters are folded (case,
 accents, digits that stand for letters), and single letters in a row count as
-one word.
+one word. Longer runs without white space, as in scripts that write none, are
+compared piece by piece.
 
 Labels mark whole texts. A toxic text has at least one sentence that earned
 the label, and that sentence one word: its witness. Training alternates
@@ -20,6 +21,7 @@ A text's score is that of its most toxic word, calibrated on labelled texts.
 from __future__ import annotations
 
 import itertools
+import re
 import unicodedata
 from collections import Counter
 from dataclasses import dataclass
@@ -38,7 +40,11 @@ SYMBOLS = 32
 MAX_CACHED_WORDS = 400_000
 MAX_TRAINING_ROWS = 3_000
 LANDMARKS = 128
-MAX_WORD = 4_096
+# Words of more letters are cut into pieces of PIECE letters that start every STEP letters. A piece is about as
+# long as a word, as an insult counts for less the more letters surround it.
+PIECE = 12
+STEP = 4
+_NO_LETTERS = re.compile(r"[^\w@$!]+|[_26789]+")
 # Offsets of the subsequences within SPAN letters, and the weight of each.
 _OFFSETS = list(itertools.combinations(range(1, SPAN), ORDER - 1))
 _WEIGHTS = np.array([DECAY ** (o[-1] - ORDER + 1) for o in _OFFSETS], np.float32)
@@ -75,19 +81,15 @@ _TO_ASCII = _ToAscii({i: chr(i) if i > 5 else "" for i in range(128)})
 
 def _codes(word: str) -> bytes:
     """Letters of a word as numbers from 1; marks and punctuation inside it are skipped."""
-    word = word[:MAX_WORD] if word.isascii() else word[:MAX_WORD].translate(_TO_ASCII)
-    return word.encode().translate(_LETTERS, _SKIPPED)
+    return (word if word.isascii() else word.translate(_TO_ASCII)).encode().translate(_LETTERS, _SKIPPED)
 
 
-def _norms() -> np.ndarray:
-    """Kernel norm of a word by its number of letters, up to SPAN; a longer one grows by an equal step per letter."""
-    fits = np.array([[max(0, n - o[-1]) for o in _OFFSETS] for n in range(MAX_WORD * 2)])
+def _norms(sizes: np.ndarray) -> np.ndarray:
+    """Kernel norms of words by their numbers of letters."""
+    fits = np.maximum(sizes[:, None] - np.array([o[-1] for o in _OFFSETS]), 0)
     return np.sqrt(np.maximum(fits @ (_WEIGHTS.astype(float) ** 2), 1e-9))
 
 
-_NORMS = _norms()
-
-
 def _subsequences(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """``(keys, owner, norm)``: for each offset pattern the subsequence at every starting letter.
 
@@ -104,7 +106,7 @@ def _subsequences(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.nd
     letters = [flat[at + k] for k in range(SPAN)]
     first = letters[0] * SYMBOLS ** 3
     keys = [first + letters[i] * SYMBOLS ** 2 + letters[j] * SYMBOLS + letters[k] for i, j, k in _OFFSETS]
-    return keys, owner, _NORMS[np.minimum(sizes, len(_NORMS) - 1)]
+    return keys, owner, _norms(sizes)
 
 
 def _whole(keys: np.ndarray) -> np.ndarray:
@@ -134,8 +136,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -35, 35)))
 
 
+def _pieces(word: str) -> list[str]:
+    """The word, or overlapping pieces of its letters that cover all of a long one."""
+    if len(word) <= PIECE:
+        return [word]
+    letters = _NO_LETTERS.sub("", word)
+    if len(letters) <= PIECE:
+        return [word]
+    return [letters[i:i + PIECE] for i in range(0, len(letters) - PIECE + STEP, STEP)]
+
+
 def words_of(text: str) -> list[str]:
-    """Words of a text, and each run of ``ORDER`` or more single characters joined to one word."""
+    """Words of a text, and each run of ``ORDER`` or more single characters joined to one word; long ones in pieces."""
     words = text.split()
     joined = []
     if len(words) >= ORDER:
@@ -144,7 +156,10 @@ def words_of(text: str) -> list[str]:
         for a, b in zip(edges[::2], edges[1::2]):
             if b - a >= ORDER:
                 joined.append("".join(words[a:b]))
-    return words + joined
+    words += joined
+    if words and max(map(len, words)) > PIECE:
+        return [piece for word in words for piece in _pieces(word)]
+    return words
 
 
 class _Margins:

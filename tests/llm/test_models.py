@@ -56,6 +56,17 @@ def test_toxicity_model_finds_gapped_insults(spark):
     assert all(model.probability(m) >= 0.5 for m in margins)
 
 
+def test_toxicity_reads_long_runs_to_their_end():
+    data = _texts(2, 400, _insulted)
+    model = toxicity.fit([text for text, _ in data], [y for _, y in data])
+    clean = "_".join(text.replace(" ", "_") for text, y in data[:60] if not y)
+    assert len(clean) > 5_000
+    # Insults made up for the test, in front of, within and after a long run without white space.
+    runs = [f"schlumpf_{clean}", f"{clean}_gr.ob-nik_{clean}", f"{clean}schlumpf", f"{clean[:20]}grobnik"]
+    margins = toxicity._Margins(model).largest([*runs, clean])[0]
+    assert [bool(model.probability(m) >= 0.5) for m in margins] == [True] * 4 + [False]
+
+
 def test_toxicity_without_toxic_texts_gives_the_base_rate():
     model = toxicity.fit(["some words", ""], [0, 0])
     assert toxicity._Margins(model).largest(["x", ""])[1] == ["x", None]

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from marketgraph.llm import (
     byte_bpe,
     id_planes,
+    lexical_search,
     license_scan,
     line_rules,
     mixing,
     quality_model,
+    repeated_passages,
     simhash,
     toxicity,
+    whitening,
 )
 from marketgraph.session import scratch_dir
 from marketgraph.sources.tables import read_table
@@ -101,3 +104,21 @@ def id_plane_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
                                    tokenizer_file("word_bpe_49k.json", tokenizer_dir), END_ID)
     return id_planes.read_ids(manifest, docs.schema["doc_id"].dataType.simpleString()).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the first 16 principal components, at unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has: word counts and a digest of the rest."""
+    cleaned = repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cleaned.select("doc_id", "n_words", length.alias("n_removed"),
+                          F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

@@ -127,7 +127,7 @@ def _spectra(fit: DataFrame, centre: _Centre, path: str) -> tuple[np.ndarray, np
         if spectrum is not None:
             yield from row(part, spectrum).to_batches()
 
-    def combine(key, table: pa.Table) -> pa.Table:
+    def combine(key, table):
         spectrum = None
         for values, vectors in zip(table["vals"].to_pylist(), table["vecs"].to_pylist()):
             scaled = np.sqrt(np.maximum(values, 0))[:, None] * np.array(vectors).reshape(size, size).T
@@ -138,7 +138,7 @@ def _spectra(fit: DataFrame, centre: _Centre, path: str) -> tuple[np.ndarray, np
     fit.select(F.spark_partition_id().cast("long").alias("part"), "x").mapInArrow(start, schema).write.parquet(f"{path}/0")
     level = 0
     while (left := spark.read.parquet(f"{path}/{level}")).count() > 1:
-        ranked = left.groupBy(F.floor(F.col("part") / FAN_IN).alias("part")).applyInArrow(combine, schema)
+        ranked = left.groupBy(F.floor(F.col("part") / FAN_IN).alias("branch")).applyInArrow(combine, schema)
         level += 1
         ranked.write.parquet(f"{path}/{level}")
     last = left.first()

@@ -42,7 +42,7 @@ def capped_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFr
         .withColumn("_left", F.sum(size).over(everything) - F.coalesce(F.sum(cap).over(before), F.lit(0.0)))
         .withColumn("_weights", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0)))
         .withColumn("_share", F.col("_left") / F.col("_weights"))
-        .withColumn("_final", F.min(F.when(F.col("_ratio") >= F.col("_share"), F.struct("_ratio", "_share")))
+        .withColumn("_final", F.min(F.when(F.col("_ratio") >= F.col("_share"), F.struct("_ratio", "source_rank", "_share")))
                     .over(everything)["_share"])
     )
     return shares.withColumn("target", F.least(cap, F.col("weight") * F.col("_final"))).drop(

@@ -91,6 +91,49 @@ def test_capped_targets(spark):
     assert np.allclose(found, [30, 960, 30])
 
 
+def _water_filling(sizes, weights, most=3):
+    """Targets found by capping one overfull source at a time and sharing the rest again."""
+    capped, total = {}, sum(sizes)
+    while True:
+        free = [i for i in range(len(sizes)) if i not in capped]
+        share = (total - sum(capped.values())) / (sum(weights[i] for i in free) or 1)
+        over = [i for i in free if weights[i] * share > most * sizes[i] * (1 + 1e-12)]
+        if not over:
+            return [capped.get(i, weights[i] * share) for i in range(len(sizes))]
+        capped.update({i: most * sizes[i] for i in over})
+
+
+def test_targets_of_tied_sources_equal_water_filling(spark):
+    rng = np.random.default_rng(8)
+    cases = [[10, 20, 30], [1000] * 6, [0, 0, 5], [5, 0, 0, 0, 1], [0, 0], [7]]
+    cases += [rng.choice([0, 1, 2, 3, 6, 500], rng.integers(1, 9)).tolist() for _ in range(6)]
+    for sizes in cases:
+        weights = [1 + i % 3 for i in range(len(sizes))]
+        rows = list(zip(range(len(sizes)), weights, sizes))
+        found = mixing.capped_targets(spark.createDataFrame(rows, "source_rank int, weight int, source_size long"))
+        assert np.allclose([r["target"] for r in found.orderBy("source_rank").collect()], _water_filling(sizes, weights)), sizes
+
+
+def test_blocks_go_to_the_highest_quotients(spark):
+    rng = np.random.default_rng(9)
+    for case in range(5):
+        votes = rng.choice([0, 1, 5, 5, 40, 1000], 7).tolist()
+        seats, most = int(rng.integers(0, 60)), 40
+        quotients = sorted(((-v / (2 * s + 1), i, s) for i, v in enumerate(votes) if v for s in range(most)))[:seats]
+        expected = [sum(1 for _, i, _ in quotients if i == own) for own in range(7)]
+        bidders = spark.createDataFrame([(i, 0, v) for i, v in enumerate(votes)], "who int, all int, votes long")
+        won = mixing.apportion(bidders, "votes", F.lit(seats), F.lit(most), "won", ["all"], "who").orderBy("who").collect()
+        assert [r["won"] for r in won] == expected, (votes, seats)
+
+
+def test_texts_that_name_two_licences(spark):
+    texts = ["SPDX-License-Identifier: MIT OR Apache-2.0", "SPDX-License-Identifier: (MIT AND BSD-3-Clause)",
+             "Licensed under the Mozilla Public License or the Eclipse Public License.",
+             "Licensed under the GNU Lesser General Public License."]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).orderBy("id").collect()
+    assert [r["labels"] for r in found] == ["apache,mit", "bsd-3-clause,mit", "epl,mpl", "gpl,lgpl"]
+
+
 def test_licences(spark):
     texts = ["Released under the MIT License. mit\nlicense", "GNU Lesser General Public License v3", None, "",
              "SPDX-License-Identifier: Apache-2.0", "xmit license é", "Licensed under CC BY-NC 4.0."]

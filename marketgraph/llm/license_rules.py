@@ -136,12 +136,13 @@ GAP = rf"(?:[{_MARGIN}]*+\n[{_MARGIN}\n]*+|[\h\r]++)"
 # A character of the same paragraph and sentence.
 _INSIDE = rf"(?:[^.\n]|\n(?![{_MARGIN}]*+\n))"
 # Words that say a text is put under the licence named after them.
-GRANT = rf"(licen[sc]ed|released|distributed|published|available|provided|redistribute{GAP}it){_INSIDE}{{0,80}}?\b(under|of)\b{_INSIDE}{{0,40}}?"
+GRANT = rf"(?:licen[sc]ed|released|distributed|published|available|provided|redistribute{GAP}it){_INSIDE}{{0,80}}?\b(?:under|of)\b{_INSIDE}{{0,40}}?"
 
 
 class Rule(NamedTuple):
     """One signature: a match of ``pattern`` names ``label``; higher ``priority`` wins, ``confidence`` is the score.
 
+    The first group of ``pattern`` is the licence's name, and ends the match.
     Every match contains ``keyword`` and ``word``, in lower case. Many rules
     share a ``word``, so one look at a text can rule them all out.
     """
@@ -171,11 +172,11 @@ def signature_rules() -> list[Rule]:
     rules = []
     for label, keyword, name, spdx, address in LICENSES:
         if spdx:
-            tag = rf"SPDX-License-Identifier:\s*\(?([\w.+-]+ (AND|OR|WITH) )*{spdx}(?![\w.-])"
+            tag = rf"SPDX-License-Identifier:\s*\(?(?:[\w.+-]+ (?:AND|OR|WITH) \(?)*({spdx})(?![\w.-])"
             rules.append(Rule(label, "licen", "spdx-license-identifier", tag, 4, 1.0))
         if address:
             host = address.split("/")[0].replace("\\", "").lower()
-            rules.append(Rule(label, "://", host, rf"https?://(www\.)?{address}", 3, 0.95))
+            rules.append(Rule(label, "://", host, rf"(https?://(?:www\.)?{address})", 3, 0.95))
         word, name = _licence_word(name), _wrapped(name)
         rules.append(Rule(label, word, keyword, rf"{GRANT}({name})", 2, 0.9))
         rules.append(Rule(label, word, keyword, rf"(?<!\w)({name})", 1, 0.6))

@@ -1,9 +1,10 @@
 """Licence scan with ordered signature rules, in SQL functions only.
 
 A rule's pattern runs on every text that has the rule's own keyword. Detections overlap: a grant
-contains a name, and one name contains another. A detection is dropped if its
-interval lies within that of a detection of higher priority, or within a
-longer one of equal priority. A text's score is the confidence of its surest
+and a bare name find the same name, and one name contains another. A detection's
+interval is that of the licence's name, without the words before it, so a grant of
+two licences keeps both. A detection is dropped if its interval lies within that of
+a detection of higher priority, or within a longer one of equal priority. A text's score is the confidence of its surest
 detection.
 
 Besides, three plain phrases are always looked up word by word; their labels
@@ -52,12 +53,14 @@ def _detections(text: Column, rules: list[Rule]) -> Column:
 
     def matches(rule):
         between, found = F.split(text, rule["pattern"], -1), F.regexp_extract_all(text, rule["pattern"], F.lit(0))
-        return _bound(F.struct(F.transform(between, F.length).alias("between"), F.transform(found, F.length).alias("found")),
-                      lambda sizes: F.transform(sizes["found"], lambda size, i: _bound(
-                          _total(F.slice(sizes["between"], 1, i + 1)) + _total(F.slice(sizes["found"], 1, i)),
-                          lambda start: F.struct(rule["label"].alias("label"), start.alias("start"),
-                                                 (start + size).alias("end"), rule["priority"].alias("priority"),
-                                                 rule["confidence"].alias("confidence")))))
+        names = F.regexp_extract_all(text, rule["pattern"], F.lit(1))
+        return _bound(F.struct(F.transform(between, F.length).alias("between"), F.transform(found, F.length).alias("found"),
+                               F.transform(names, F.length).alias("names")),
+                      lambda sizes: F.transform(sizes["names"], lambda size, i: _bound(
+                          _total(F.slice(sizes["between"], 1, i + 1)) + _total(F.slice(sizes["found"], 1, i + 1)),
+                          lambda end: F.struct(rule["label"].alias("label"), (end - size).alias("start"),
+                                               end.alias("end"), rule["priority"].alias("priority"),
+                                               rule["confidence"].alias("confidence")))))
 
     words = F.array(*[F.lit(word) for word in sorted({r.word for r in rules})])
     return _bound(F.lower(text), lambda lowered: _bound(

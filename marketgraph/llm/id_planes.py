@@ -17,6 +17,7 @@ which Spark commits, names the files that count.
 
 from __future__ import annotations
 
+import itertools
 import re
 import struct
 import uuid
@@ -40,6 +41,10 @@ MAGIC = b"IDPLANES"
 BLOCK = 1 << 17
 PLANES = 4
 MAX_CACHED_WORDS = 700_000
+MAX_CACHED_LETTERS = 48
+# Words that the tokenizer gets at once, and how a vocabulary marks a word's last token.
+TOGETHER = 4096
+WORD_END = "</w>"
 _MANIFEST = "part long, file string, n_ids long"
 
 
@@ -122,33 +127,62 @@ def read_documents(source: pa.NativeFile) -> Iterator[tuple[object, bytes]]:
         used += 4 * n_ids
 
 
-class _Words(dict):
-    """Word -> packed ids, from the tokenizer library; bounded, and kept per worker.
+class _Words:
+    """Packed ids of words, from the tokenizer library; remembered per worker within bounds.
 
-    The tokenizer drops white space and never joins across it, so a text's
-    ids are those of its words in order. A Latin word with a full stop or
-    comma after it is the word and the mark.
+    The tokenizer drops white space and never joins across it, so a text's ids
+    are those of its words in order. A Latin word with a full stop or comma
+    after it is the word and the mark.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        stem = word[:-1]
-        if word[-1:] in (".", ",") and stem.isalpha() and max(stem) < "ɐ":
-            ids = self[stem] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.known: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _packed(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word; words of letters go through the tokenizer together and are cut where a word ends."""
+        ids = self._packed(" ".join(words))
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(words):
+            yield from (part.tobytes() for part in np.split(ids, ends[:-1]))
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+            yield from (self._packed(word).tobytes() for word in words)
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {}
+        for word in words:
+            stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+            if not stem.isalpha() or max(stem) >= "ɐ" or "İ" in stem:  # its lower case ends in a mark of its own
+                stem, mark = word, ""
+            parts[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
+        new = {part for both in parts.values() for part in both}.difference(self.known)
+        plain = [part for part in new if part.isalpha()]
+        for start in range(0, len(plain), TOGETHER):
+            some = plain[start:start + TOGETHER]
+            self.known.update(zip(some, self._encode_plain(some)))
+        self.known.update((part, self._packed(part).tobytes()) for part in new.difference(plain))
+        self.known.update((word, self.known[stem] + self.known[mark]) for word, (stem, mark) in parts.items())
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Packed ids of each text."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        fresh = set().union(*split).difference(self.known)
+        self._learn(fresh)
+        yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
+        for word in [word for word in fresh if len(word) > MAX_CACHED_LETTERS]:
+            self.known.pop(word, None)
+            self.known.pop(word.lower(), None)
+            self.known.pop(word[:-1].lower(), None)
+        if len(self.known) > MAX_CACHED_WORDS:  # the older half goes; what is still in use comes back
+            self.known = {"": b""} | dict(itertools.islice(self.known.items(), len(self.known) // 2, None))
 
 
 _LOADED: dict[int, _Words] = {}
@@ -158,10 +192,7 @@ def _words(definition: str) -> _Words:
     key = zlib.crc32(definition.encode())
     if key not in _LOADED:
         _LOADED.clear()
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        _LOADED[key] = _Words(tokenizer)
+        _LOADED[key] = _Words(definition)
     return _LOADED[key]
 
 
@@ -171,7 +202,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id
 
     Returns the manifest: ``part`` (files in this order hold the documents in
     order), ``file``, ``n_ids``. Null texts are empty, a null id comes first,
-    and rows that share an id are ordered by text. ``tokenizer_file`` is a
+    and rows that share an id are ordered by a hash of their text. ``tokenizer_file`` is a
     ``tokenizers`` JSON file whose pre-tokenizer drops white space.
     """
     spark = docs.sparkSession
@@ -190,15 +221,17 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id
                 if writer is None:
                     fs, own = file_system(path)
                     writer = PlaneWriter(fs.open_output_stream(own), piece.schema.field(1).type)
-                for text, key in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist()):
-                    writer.add(key, words.encode(text) + end)
+                for ids, key in zip(words.encode(piece.column(0).to_pylist()), piece.column(1).to_pylist()):
+                    writer.add(key, ids + end)
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v]) for v in (TaskContext.get().partitionId(), path, writer.total)],
                 schema=to_arrow_schema(schema))
 
-    rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text").mapInArrow(run, schema).write.parquet(
+    # Range keys are sampled on the driver, so they hold a hash of the text, not the text.
+    order = ["id", F.xxhash64("text"), "text"]
+    rows.repartitionByRange(*order[:2]).sortWithinPartitions(*order).mapInArrow(run, schema).write.parquet(
         f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 

@@ -46,6 +46,23 @@ def test_id_planes_keep_order_and_ids(spark, workdir):
         start += len(ids)
 
 
+def test_remembered_words_have_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(id_planes, "MAX_CACHED_WORDS", 40)
+    monkeypatch.setattr(id_planes, "TOGETHER", 7)
+    rng = np.random.default_rng(4)
+    letters = list("abcdefgXYZéßİΣñ日本1.,'-|<>\u0301")
+    file = _file("word_bpe_49k.json")
+    with open(file, encoding="utf-8") as source:
+        words = id_planes._Words(source.read())
+    library = Tokenizer.from_file(file)
+    for _ in range(40):
+        texts = [" ".join("".join(rng.choice(letters, rng.integers(0, 9))) for _ in range(30)) for _ in range(3)]
+        texts += ["<|ENDOFTEXT|> <|endoftext|>. x", "Abc. " + "long" * 30 + ". " + "long" * 30]
+        for text, ids in zip(texts, words.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(words.known) < 2000
+
+
 def test_id_planes_of_no_documents(spark, workdir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert id_planes.read_ids(id_planes.write_ids(docs, workdir, _file("word_bpe_49k.json"), 2), "bigint").count() == 0

@@ -181,8 +181,9 @@ class _Words:
             self.known.pop(word, None)
             self.known.pop(word.lower(), None)
             self.known.pop(word[:-1].lower(), None)
-        if len(self.known) > MAX_CACHED_WORDS:  # the older half goes; what is still in use comes back
-            self.known = {"": b""} | dict(itertools.islice(self.known.items(), len(self.known) // 2, None))
+        if (surplus := len(self.known) - MAX_CACHED_WORDS // 2) > MAX_CACHED_WORDS // 2:
+            # The oldest words go; those still in use come back.
+            self.known = {"": b""} | dict(itertools.islice(self.known.items(), surplus, None))
 
 
 _LOADED: dict[int, _Words] = {}

@@ -60,7 +60,7 @@ def test_remembered_words_have_the_ids_of_whole_texts(monkeypatch):
         texts += ["<|ENDOFTEXT|> <|endoftext|>. x", "Abc. " + "long" * 30 + ". " + "long" * 30]
         for text, ids in zip(texts, words.encode(texts)):
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
-        assert len(words.known) < 2000
+        assert len(words.known) <= 41
 
 
 def test_id_planes_of_no_documents(spark, workdir):

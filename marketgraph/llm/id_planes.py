@@ -171,12 +171,12 @@ class _Words:
         self.known.update((part, self._packed(part).tobytes()) for part in new.difference(plain))
         self.known.update((word, self.known[stem] + self.known[mark]) for word, (stem, mark) in parts.items())
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         fresh = set().union(*split).difference(self.known)
         self._learn(fresh)
-        yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
+        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in [word for word in fresh if len(word) > MAX_CACHED_LETTERS]:
             self.known.pop(word, None)
             self.known.pop(word.lower(), None)
@@ -184,6 +184,7 @@ class _Words:
         if (surplus := len(self.known) - MAX_CACHED_WORDS // 2) > MAX_CACHED_WORDS // 2:
             # The oldest words go; those still in use come back.
             self.known = {"": b""} | dict(itertools.islice(self.known.items(), surplus, None))
+        return packed
 
 
 _LOADED: dict[int, _Words] = {}

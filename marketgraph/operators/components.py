@@ -21,7 +21,8 @@ component's smallest id.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def _is_star_forest(pairs: DataFrame) -> bool:
     """True when every vertex points to one root and no root points further (one job)."""
     per_vertex = pairs.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
     forked = per_vertex.where(F.col("n") > 1).select(F.lit(1).alias("bad"))
-    chained = pairs.join(per_vertex.select(F.col("u").alias("v")), "v", "left_semi").select(F.lit(1).alias("bad"))
+    # Near the end almost all pairs have one root: each is looked up once, not once a pair.
+    chained = pairs.select("v").distinct().join(per_vertex.select(F.col("u").alias("v")), "v", "left_semi").select(
+        F.lit(1).alias("bad"))
     return forked.unionByName(chained).isEmpty()
 
 
@@ -79,46 +82,38 @@ class RoundTables:
         """Write a step's result and read it back: the lineage ends here."""
         path = f"{self.folder}/round-{number:03d}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def finish(self, df: DataFrame, number: int) -> DataFrame:
         """Write a round's result, then remove the tables this run wrote for the round before."""
         result = self.step(df, number, "pairs")
         if number > 1:
-            before = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/round-{number - 1:03d}")
-            before.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(before, True)
+            self._remove(f"{self.folder}/round-{number - 1:03d}")
         return result
 
+    def _remove(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-class PersistedRounds:
-    """Keeps each round cached (memory, then disk) for small graphs such as one micro-batch.
-
-    Lost blocks are recomputed from the lineage; :meth:`release` frees the
-    cache once the caller has written its results.
-    """
 
-    def __init__(self):
-        self.frames: list[DataFrame] = []
+class BatchRounds(RoundTables):
+    """Keeps one table a round, for small graphs such as that of one micro-batch; :meth:`release` removes them all."""
 
     def step(self, df: DataFrame, number: int, name: str) -> DataFrame:
-        """Small tables need no step of their own."""
+        """Steps of a small graph are computed within their round."""
         return df
 
-    def finish(self, df: DataFrame, number: int) -> DataFrame:
-        """Cache a round's result."""
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        self.frames.append(kept)
-        return kept
+    def finish(self, df: DataFrame, number: int = 0) -> DataFrame:
+        """Write a table and read it back; it stays until :meth:`release`."""
+        return super().step(df, number, uuid.uuid4().hex)
 
     def release(self) -> None:
-        for frame in self.frames:
-            frame.unpersist()
-        self.frames.clear()
+        """Remove this run's tables, once the caller has written its results."""
+        self._remove(self.folder)
 
 
 def component_pointers(pairs: DataFrame, max_rounds: int = config.MAX_COMPONENT_ROUNDS,
-                       rounds: RoundTables | PersistedRounds | None = None) -> DataFrame:
+                       rounds: RoundTables | None = None) -> DataFrame:
     """Run the rounds to convergence; returns ``(u, v)``: vertex ``u`` belongs to root ``v``.
 
     By default each round's result is written as a table under the session's
@@ -141,12 +136,12 @@ def component_pointers(pairs: DataFrame, max_rounds: int = config.MAX_COMPONENT_
 
 def connected_components(vertex_ids: DataFrame | None, edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = config.MAX_COMPONENT_ROUNDS,
-                         rounds: RoundTables | PersistedRounds | None = None) -> DataFrame:
+                         rounds: RoundTables | None = None) -> DataFrame:
     """``(id, component)`` for every distinct id of ``vertex_ids`` (column ``id``) and every edge end.
 
     With ``vertex_ids=None`` the vertices are the edge ends. A vertex without
     edges is its own component. ``rounds`` chooses how rounds are kept
-    (tables by default, see :class:`PersistedRounds` for small graphs).
+    (tables by default, see :class:`BatchRounds` for small graphs).
     """
     pointers = component_pointers(undirected_pairs(edges, src, dst), max_rounds, rounds)
     ends = edges.select(F.inline(F.array(F.struct(F.col(src).alias("id")), F.struct(F.col(dst).alias("id")))))

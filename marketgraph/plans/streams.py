@@ -82,6 +82,11 @@ def stream_graph_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB reference SQL: micro-batches of 20 files in arrival order, watermark per batch, window acceptance.
+def watermark_delay_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest watermark delays that keep 90% to 100% of all events in their windows."""
+    return bf.delay_targets(bf.needed_delays(read_listing_events(spark, tables_dir)))
+
+
 _STREAM_SQL = """
 files AS (SELECT source_file, min(arrival_time) AS arrival_time FROM listing_events GROUP BY source_file),
 fb AS (SELECT source_file, (row_number() OVER (ORDER BY arrival_time, source_file) - 1) // 20 AS batch_id
@@ -197,3 +202,10 @@ n AS (SELECT *, row_number() OVER (
         PARTITION BY event_time, user_id, user_city, product_id, product_cat, seller_id, action_type, price
         ORDER BY arrival_time, source_file) AS copy FROM valid)
 SELECT * EXCLUDE (copy) FROM n WHERE copy = 1"""
+
+WATERMARK_DELAY_TARGETS_SQL = f"""WITH {_STREAM_SQL.replace("<behind>", "2")},
+need AS (SELECT coalesce(greatest(0, (epoch_us(watermark) + 120000000 - epoch_us(window_end)) // 1000000 + 1), 0) AS d FROM a),
+h AS (SELECT d, sum(count(*)) OVER (ORDER BY d) AS kept, sum(count(*)) OVER () AS total FROM need GROUP BY d)
+SELECT CAST(t AS INTEGER) AS kept_per_10000, CAST(min(d) AS BIGINT) AS delay_seconds,
+       CAST(min(total) - min(kept) AS BIGINT) AS dropped_pairs
+FROM h, (SELECT unnest([9000, 9900, 9990, 9999, 10000]) AS t) WHERE kept * 10000 >= t * total GROUP BY t"""

@@ -223,6 +223,35 @@ def stream_late_drops(events: DataFrame, max_files: int = config.MAX_FILES_PER_T
                           "product_cat", "action_type", "window_start", "watermark")
 
 
+def needed_delays(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """``(delay_seconds, pairs)``: how many pairs of event and window need which watermark delay, in whole seconds, to be kept.
+
+    The histograms of several sources or periods can be added up.
+    """
+    pairs = window_assignments(events, max_files, delay_seconds=0, batches_behind=2)
+    late = F.floor((F.unix_micros("watermark") - F.unix_micros("window_end")) / 1_000_000) + 1
+    return pairs.groupBy(F.greatest(F.coalesce(late, F.lit(0)), F.lit(0)).cast("long").alias("delay_seconds")).agg(
+        F.count(F.lit(1)).alias("pairs"))
+
+
+def delay_targets(delays: DataFrame, per_10000: tuple[int, ...] = (9000, 9900, 9990, 9999, 10000)) -> DataFrame:
+    """Per wanted share: the shortest delay that keeps it, and the pairs still dropped with that delay.
+
+    ``delays`` is a histogram as :func:`needed_delays` gives it, with one row
+    per whole second of lateness at most, so the running total is cheap.
+    """
+    counted = delays.withColumn("kept", F.sum("pairs").over(Window.orderBy("delay_seconds"))).withColumn(
+        "total", F.sum("pairs").over(Window.partitionBy()))
+    enough = [F.min(F.when(F.col("kept") * 10_000 >= F.col("total") * share,
+                           F.struct("delay_seconds", (F.col("total") - F.col("kept")).alias("dropped")))).alias(f"_{share}")
+              for share in per_10000]
+    return counted.agg(*enough).select(F.inline(F.array(*[
+        F.struct(F.lit(share).alias("kept_per_10000"),
+                 F.coalesce(F.col(f"_{share}.delay_seconds"), F.lit(0)).cast("long").alias("delay_seconds"),
+                 F.coalesce(F.col(f"_{share}.dropped"), F.lit(0)).cast("long").alias("dropped_pairs"))
+        for share in per_10000])))
+
+
 def last_batch_events(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Valid rows of the last micro-batch holding one: what the batch-scope graph job last wrote."""
     batched = batched_events(events, max_files)

@@ -15,8 +15,9 @@ readers only see committed attempts.
 - Graph: no watermark, every valid event counts. ``scope="batch"`` rebuilds
   the graph of each micro-batch; ``scope="cumulative"`` grows one graph
   across micro-batches: stateful deduplication in the stream passes on only
-  vertex rows and offer edges not seen before, and degrees and components
-  are updated from the previous batch's.
+  vertex rows and offer edges not seen before, and each batch writes the
+  degrees and component labels that it changes.
+- Unique events: each event once, however often and late its copies come.
 - Ingestion: raw lines are parsed and split into events and a quarantine.
 
 Empty micro-batches write nothing, so the last output stays current.
@@ -27,6 +28,7 @@ from __future__ import annotations
 import contextlib
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ from marketgraph.operators import components as cc
 from marketgraph.operators import graph as g
 from marketgraph.operators.windows import window_column
 from marketgraph.sources import json_lines as jl
-from marketgraph.sources.events import LISTING_EVENTS_SCHEMA, valid_events
+from marketgraph.sources.events import EVENT_FIELDS, LISTING_EVENTS_SCHEMA, valid_events
 from marketgraph.sources.snapshots import (
     COMPONENT_SNAPSHOT_SCHEMA,
     DEGREE_SNAPSHOT_SCHEMA,
@@ -62,10 +64,13 @@ EVENT_ROW_SCHEMA = StructType([StructField("file_name", StringType()), StructFie
 QUARANTINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", IntegerType()),
                                 StructField("line", StringType()), StructField("reason", StringType())])
 
+UNIQUE_EVENT_SCHEMA = StructType([LISTING_EVENTS_SCHEMA[name] for name in (*EVENT_FIELDS, "source_file", "arrival_time")])
+
 # Schema of each table the jobs write, for readers of the committed output.
 OUTPUT_SCHEMAS = {
     "metrics": METRIC_SCHEMA, "vertices": VERTEX_SCHEMA, "edges": EDGE_SCHEMA, "degrees": DEGREE_SCHEMA,
     "components": COMPONENT_SCHEMA, "events": EVENT_ROW_SCHEMA, "quarantine": QUARANTINE_SCHEMA,
+    "unique_events": UNIQUE_EVENT_SCHEMA,
 }
 
 
@@ -182,21 +187,19 @@ def start_metrics(events: DataFrame, output_root: str, checkpoint: str, exact: b
                   _SINGLE_STATEFUL)
 
 
-def _write_graph_tables(tables: BatchTables, batch_id: int, vertices: DataFrame, edges: DataFrame,
-                        degrees: DataFrame, components: DataFrame) -> None:
-    tables.write(vertices.select("id", "type", "label"), "vertices", batch_id)
-    tables.write(edges.select("src", "dst", "relationship"), "edges", batch_id)
-    tables.write(degrees.select("id", "in_degree", "out_degree", "degree"), "degrees", batch_id)
-    tables.write(components.select("id", "component"), "components", batch_id)
+def _graph_tables(vertices: DataFrame, edges: DataFrame, degrees: DataFrame, components: DataFrame) -> dict[str, DataFrame]:
+    return {"vertices": vertices.select("id", "type", "label"), "edges": edges.select("src", "dst", "relationship"),
+            "degrees": degrees.select("id", "in_degree", "out_degree", "degree"),
+            "components": components.select("id", "component")}
 
 
 def _batch_graph(tables: BatchTables, events: DataFrame, batch_id: int) -> None:
     graph = g.build_graph(events)
-    # A micro-batch graph is small: component rounds stay cached and are freed after the writes.
-    rounds = cc.PersistedRounds()
+    # A micro-batch graph is small: one table a round, removed after the writes.
+    rounds = cc.BatchRounds(events.sparkSession)
     try:
-        _write_graph_tables(tables, batch_id, graph.vertices, graph.edges, g.degrees(graph.edges),
-                            cc.connected_components(None, g.event_links(events), rounds=rounds))
+        tables.write_batch(_graph_tables(graph.vertices, graph.edges, g.degrees(graph.edges), cc.connected_components(
+            None, g.event_links(events), rounds=rounds)), batch_id)
     finally:
         rounds.release()
 
@@ -217,46 +220,77 @@ def _tagged_graph_rows(events: DataFrame) -> DataFrame:
     return vertices.unionByName(offers).unionByName(actions)
 
 
+def _changed_degrees(history: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """New degrees of the ids at the ends of ``new_edges``; ``history`` has all degree rows written before."""
+    added = g.degrees(new_edges)
+    sides = ["in_degree", "out_degree"]
+    before = current_degrees(history.join(added.select("id"), "id", "left_semi"))
+    return (before.select("id", *sides).unionByName(added.select("id", *sides))
+            .groupBy("id").agg(*[F.sum(side).cast("long").alias(side) for side in sides])
+            .withColumn("degree", F.col("in_degree") + F.col("out_degree")))
+
+
+def _changed_components(history: DataFrame, links: DataFrame, rounds: cc.BatchRounds) -> DataFrame:
+    """``(id, component)`` of the ids that are new or whose component's label changes by ``links`` (``src, dst``).
+
+    ``history`` has all rows written before. Only the labels that the links
+    touch are joined into components, a graph no larger than the batch. An id's
+    rows with a label that still stands are exactly the members of that
+    component, so the members of a merged one are found by a filter.
+    """
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    known = current_components(history.join(ends, "id", "left_semi")).withColumnRenamed("component", "label")
+    named = rounds.finish(ends.join(known, "id", "left"))
+    label = F.coalesce("label", "id")
+    joined = links.join(named.select(F.col("id").alias("src"), label.alias("a")), "src").join(
+        named.select(F.col("id").alias("dst"), label.alias("b")), "dst")
+    roots = rounds.finish(cc.connected_components(None, joined, "a", "b", rounds=rounds))
+    new_ids = named.where("label is null").select("id").join(roots, "id")
+    moved = roots.where("id != component").select(F.col("id").alias("component"), F.col("component").alias("root"))
+    members = history.join(moved, "component").select("id", F.col("root").alias("component"))
+    return new_ids.unionByName(members).distinct()
+
+
+def current_components(rows: DataFrame) -> DataFrame:
+    """Latest label of each id from the rows of all batches: labels only ever become smaller."""
+    return rows.groupBy("id").agg(F.min("component").alias("component"))
+
+
+def current_degrees(rows: DataFrame) -> DataFrame:
+    """Latest degrees of each id from the rows of all batches: degrees only ever grow."""
+    return rows.groupBy("id").agg(*[F.max(c).alias(c) for c in ("in_degree", "out_degree", "degree")])
+
+
 def _cumulative_graph(tables: BatchTables, rows: DataFrame, batch_id: int) -> None:
     """Extend the graph committed before ``batch_id`` with this batch's new rows.
 
     Vertex rows and offer edges arrive already deduplicated across batches.
-    Degrees add up; components are recomputed on the previous labelling
-    (one link per vertex to its component) plus this batch's edges, which
-    has the same connectivity as the whole graph but only one link per known
-    vertex. Only batches below ``batch_id`` are read, so a replayed batch
-    gives the same rows. Degrees and components are written whole for each
-    batch, so the newest batch describes the whole graph.
+    Degrees and components are written for the ids whose values change. Only
+    batches below ``batch_id`` are read, so a replayed batch gives the same rows.
     """
     spark = rows.sparkSession
     new_vertices = rows.where(F.col("kind") == "V").select(
         F.col("a").alias("id"), F.col("b").alias("type"), F.col("c").alias("label"))
     new_edges = rows.where(F.col("kind").isin("O", "A")).select(
         F.col("a").alias("src"), F.col("b").alias("dst"), F.col("c").alias("relationship"))
-
-    prev_degrees = tables.read(spark, "degrees", DEGREE_SCHEMA, before_batch=batch_id).join(
-        F.broadcast(tables.latest_batch_before(spark, "degrees", batch_id)), "batch_id", "left_semi")
-    sides = ["id", "in_degree", "out_degree"]
-    degrees = (prev_degrees.select(*sides).unionByName(g.degrees(new_edges).select(*sides))
-               .groupBy("id").agg(F.sum("in_degree").cast("long").alias("in_degree"),
-                                  F.sum("out_degree").cast("long").alias("out_degree"))
-               .withColumn("degree", F.col("in_degree") + F.col("out_degree")))
-
-    prev_labels = tables.read(spark, "components", COMPONENT_SCHEMA, before_batch=batch_id).join(
-        F.broadcast(tables.latest_batch_before(spark, "components", batch_id)), "batch_id", "left_semi")
-    links = prev_labels.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionByName(
-        new_edges.select("src", "dst"))
-    components = cc.connected_components(new_vertices.select("id"), links, rounds=cc.RoundTables(spark))
-    _write_graph_tables(tables, batch_id, new_vertices, new_edges, degrees, components)
+    rounds = cc.BatchRounds(spark)
+    try:
+        tables.write_batch(_graph_tables(
+            new_vertices, new_edges,
+            _changed_degrees(tables.read(spark, "degrees", DEGREE_SCHEMA, before_batch=batch_id), new_edges),
+            _changed_components(tables.read(spark, "components", COMPONENT_SCHEMA, before_batch=batch_id),
+                                new_edges.select("src", "dst").distinct(), rounds)), batch_id)
+    finally:
+        rounds.release()
 
 
 def start_graph(events: DataFrame, output_root: str, checkpoint: str, scope: str = "batch",
                 trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Start the graph job; writes ``vertices``, ``edges``, ``degrees`` and ``components`` per batch.
 
-    In cumulative scope the ``vertices`` and ``edges`` tables of all
-    committed batches together form the graph; ``degrees`` and
-    ``components`` of the newest batch describe all of it.
+    In cumulative scope the tables of all committed batches together describe
+    the graph: ``degrees`` and ``components`` have a row for each change, which
+    :func:`current_degrees` and :func:`current_components` reduce to the latest.
     """
     if scope not in ("batch", "cumulative"):
         raise ValueError(f"unknown graph scope {scope!r}")
@@ -276,6 +310,47 @@ def start_graph(events: DataFrame, output_root: str, checkpoint: str, scope: str
     return _start(stream, write_batch, checkpoint, "append", trigger, name)
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of equal events in one partition of a micro-batch, the copy that landed first."""
+    table = pa.Table.from_batches([*batches] or [pa.RecordBatch.from_pylist([])])
+    if table.num_rows:
+        table = table.sort_by([("arrival_time", "ascending"), ("source_file", "ascending")])
+        numbered = table.append_column("_place", pa.array(range(table.num_rows)))
+        first = numbered.group_by(list(EVENT_FIELDS)).aggregate([("_place", "min")])
+        yield from table.take(first["_place_min"]).to_batches()
+
+
+def unique_event_stream(events: DataFrame) -> DataFrame:
+    """Each valid event once, with the file and arrival time of its first copy.
+
+    Rows are copies if all eight event fields are equal: null equals null, and
+    prices are compared by value (0 equals -0, NaN equals NaN). The state store
+    remembers every event without limit, so a copy is found however late it
+    comes; the copies within a micro-batch are reduced to the first one before.
+    """
+    price = F.when(F.col("price") == 0, 0.0).when(F.isnan("price"), float("nan")).otherwise(F.col("price"))
+    valid = valid_events(events).withColumn("price", price).select(*UNIQUE_EVENT_SCHEMA.fieldNames())
+    return (valid.repartition(*EVENT_FIELDS).mapInArrow(_first_copies, UNIQUE_EVENT_SCHEMA)
+            .dropDuplicates(list(EVENT_FIELDS)))
+
+
+def start_unique_events(events: DataFrame, output_root: str, checkpoint: str,
+                        trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Start deduplication: each batch appends the events not seen before to table ``unique_events``."""
+    tables = BatchTables(output_root)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = _nonempty(batch)
+        if kept is None:
+            return
+        try:
+            tables.write(kept, "unique_events", batch_id)
+        finally:
+            kept.unpersist()
+
+    return _start(unique_event_stream(events), write_batch, checkpoint, "append", trigger, name)
+
+
 def start_ingest(lines: DataFrame, output_root: str, checkpoint: str,
                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Start ingestion of raw lines: valid events to ``events``, rejected lines to ``quarantine``."""
@@ -286,8 +361,7 @@ def start_ingest(lines: DataFrame, output_root: str, checkpoint: str,
         if kept is None:
             return
         try:
-            tables.write(jl.valid_rows(kept), "events", batch_id)
-            tables.write(jl.rejected_rows(kept), "quarantine", batch_id)
+            tables.write_batch({"events": jl.valid_rows(kept), "quarantine": jl.rejected_rows(kept)}, batch_id)
         finally:
             kept.unpersist()
 

@@ -1,11 +1,13 @@
 """Quality rules: basic measures of each text, and lines that too many documents of a host share.
 
-A line is boilerplate if more documents of its host have it than the host's
-limit allows. Lines are compared by the hash of their normalised form (lower
-case, single spaces). Near copies of one document count once: a document is
-known by its longest other line, which copies have in common. Otherwise every
-line of a widely copied document would pass for boilerplate, and the document
-would vanish with all its copies; removing copies is left to deduplication.
+A line is boilerplate if at least a fixed number of distinct documents of its
+host have it. Lines are compared by the hash of their normalised form (lower
+case, single spaces), documents by a digest of the whole text, so exact copies
+count once. Near copies would make every line of a widely copied document pass
+for boilerplate, and the document would vanish with all its copies. So each
+document has a mark, the smallest hash of two neighbouring words: near copies
+mostly share it, pages that share a template mostly don't. A line stays if most
+of its documents have one mark; removing copies is left to deduplication.
 
 Boilerplate lines are removed, and documents with too little left are
 rejected. The texts are read once; line hashes, not texts, are shuffled.
@@ -31,8 +33,10 @@ SYMBOLS = b"#*$%&|<>"
 class LineRules:
     """Limits of the rules.
 
-    A line is removed if at least ``min_documents`` of its host's documents
-    and at least ``min_share`` of them have it. A document is rejected if it has
+    A line is removed if at least ``min_documents`` distinct documents of its
+    host have it, unless over ``copy_share`` of those are near copies. Lines of
+    under ``short_line`` words recur by nature, so they also need a share of
+    ``min_share`` of the host's documents. A document is rejected if it has
     under ``min_words`` words, if over ``max_repeat_share`` of its words are in
     repeated three-word windows, or if removal leaves under ``min_left`` of its words.
     """
@@ -40,7 +44,9 @@ class LineRules:
     min_words: int = 50
     max_repeat_share: float = 0.5
     min_documents: int = 10
-    min_share: float = 0.001
+    copy_share: float = 2 / 3
+    short_line: int = 4
+    min_share: float = 0.01
     min_left: float = 0.5
 
 
@@ -59,15 +65,26 @@ def _repeat_words(ids: np.ndarray, vocabulary: int) -> int:
     return int(covered.sum())
 
 
+def _mark(ids: np.ndarray, hashes: list[int]) -> int:
+    """Smallest hash of two neighbouring words; of one word, its own hash."""
+    if not len(ids):
+        return 0
+    own = np.array(hashes, np.uint64)[ids]
+    both = (own[:-1] ^ own[1:] * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) if len(own) > 1 else own
+    return int((both ^ both >> np.uint64(32)).min().view(np.int64))
+
+
 def _measure(texts: list[str]) -> list[list]:
-    """Measures of each text, then hash and word count of each of its lines (0 words: the hash means nothing)."""
+    """Measures, digest and mark of each text, then hash and word count of each of its lines (0 words: no hash)."""
     numbering = itertools.count()
     numbers: dict[bytes, int] = {}
+    word_hashes: list[int] = []
     rows = []
     for text in texts:
         data = text.encode()
         words = data.split()
         ids = np.array([numbers[w] if w in numbers else numbers.setdefault(w, next(numbering)) for w in words], np.int64)
+        word_hashes += [xxhash.xxh64_intdigest(w) for w in itertools.islice(numbers, len(word_hashes), None)]
         lines = data.split(b"\n")
         split = [line.split() for line in lines]
         filled = [line for line, own in zip(lines, split) if own]
@@ -75,6 +92,7 @@ def _measure(texts: list[str]) -> list[list]:
         rows.append((
             len(words), len(b"".join(words).decode()), len(data) - len(data.translate(None, SYMBOLS)),
             len(filled) - len(set(filled)), _repeat_words(ids, len(numbers)),
+            int(np.uint64(xxhash.xxh64_intdigest(data)).view(np.int64)), _mark(ids, word_hashes),
             np.array(hashes, np.uint64).view(np.int64), [len(own) for own in split],
         ))
     return [list(column) for column in zip(*rows)]
@@ -96,27 +114,23 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), id_col: str = "doc_id
     path = f"{scratch_dir(spark, 'line-rules')}/measures"
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"),
                        row_key(id_col, host_col, text_col).alias("_row"))
-    add_text_columns(rows, f"{MEASURES}, lines array<long>, line_words array<int>", lambda: _measure,
+    add_text_columns(rows, f"{MEASURES}, digest long, mark long, lines array<long>, line_words array<int>", lambda: _measure,
                      keep=["id", "host", "_row"]).withColumn(
         "_n", F.monotonically_increasing_id()).write.parquet(path)
     measures = spark.read.parquet(path)
 
-    longest = F.slice(F.array_sort(F.transform(
-        F.arrays_zip("lines", "line_words"), lambda x: F.struct(-x["line_words"], x["lines"]))), 1, 2)["lines"]
     lines = measures.select(
-        "_n", "host", longest.alias("longest"),
-        F.posexplode(F.arrays_zip("lines", "line_words")).alias("place", "line"),
+        "_n", "host", "digest", "mark", F.posexplode(F.arrays_zip("lines", "line_words")).alias("place", "line"),
     ).where("line.line_words > 0").select(
-        "_n", F.coalesce(F.when(F.get("longest", F.lit(0)) != F.col("line.lines"), F.get("longest", F.lit(0)))
-                         .otherwise(F.get("longest", F.lit(1))), F.lit(0)).alias("document"),
-        "place", "host", F.xxhash64("host", "line.lines").alias("line"),
+        "_n", "host", "digest", "mark", "place", F.xxhash64("host", "line.lines").alias("line"),
         F.col("line.line_words").alias("words"))
     hosts = measures.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("documents"))
+    per_mark = lines.groupBy("host", "line", "mark").agg(F.count_distinct("digest").alias("n"), F.max("words").alias("words"))
     (
-        lines.groupBy("host", "line").agg(F.count_distinct("document").alias("n"))
-        .where(F.col("n") >= rules.min_documents)
+        per_mark.groupBy("host", "line").agg(F.sum("n").alias("n"), F.max("n").alias("copies"), F.max("words").alias("words"))
+        .where((F.col("n") >= rules.min_documents) & (F.col("copies") <= F.col("n") * rules.copy_share))
         .join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-        .where(F.col("n") >= F.col("documents") * rules.min_share)
+        .where((F.col("words") >= rules.short_line) | (F.col("n") >= F.col("documents") * rules.min_share))
         .select("line").write.parquet(f"{path}-boilerplate")
     )
     boilerplate = spark.read.parquet(f"{path}-boilerplate")
@@ -126,7 +140,7 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), id_col: str = "doc_id
         F.col("n_repeat_words") > rules.max_repeat_share * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
     return (
-        measures.drop("lines", "line_words").join(removed, "_n", "left")
+        measures.drop("lines", "line_words", "digest", "mark").join(removed, "_n", "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
         .withColumn("base_failed", base_failed)
@@ -142,9 +156,10 @@ def apply_rules(docs: DataFrame, rules: LineRules = LineRules(), id_col: str = "
         judge(docs, rules, id_col, text_col, host_col).where("kept")
         .groupBy("_row").agg(F.first("removed_lines").alias("_removed"))
     )
-    lines = F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains("_removed", i))
-    cleaned = F.when(F.size("_removed") > 0, F.array_join(lines, "\n")).otherwise(F.col(text_col))
+    lines = F.filter(F.split("_text", "\n", -1), lambda _, i: ~F.array_contains("_removed", i))
+    cleaned = F.when(F.size("_removed") > 0, F.array_join(lines, "\n")).otherwise(F.col("_text"))
     return (
-        docs.withColumn("_row", row_key(id_col, host_col, text_col)).join(verdicts, "_row")
-        .withColumn(text_col, cleaned).select(*docs.columns)
+        docs.select(F.struct(*docs.columns).alias("_doc"), F.col(text_col).alias("_text"),
+                    row_key(id_col, host_col, text_col).alias("_row")).join(verdicts, "_row")
+        .select("_doc.*", cleaned.alias("_cleaned")).withColumn(text_col, F.col("_cleaned")).select(*docs.columns)
     )

@@ -143,6 +143,6 @@ def mixed_documents(docs: DataFrame, seed: int = 1, id_col: str = "doc_id", text
         .where("_copies > 0")
     )
     return (
-        docs.withColumn("_row", row_key(id_col, source_col, text_col)).join(copies, "_row")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+        docs.select(F.struct(*docs.columns).alias("_doc"), row_key(id_col, source_col, text_col).alias("_row"))
+        .join(copies, "_row").select("_doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_doc.*")
     )

@@ -84,6 +84,17 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix(spark.createDataFrame([], DDL)).count() == 0
 
 
+def test_mixed_documents_repeat_small_sources(spark):
+    # Made-up sources of 100 and 2000 words at weights 1 and 2: the small one is taken three times.
+    rows = [(i, "w " * 10, "a") for i in range(10)] + [(100 + i, "w " * 10, "b") for i in range(200)] + [(900, None, "b")]
+    docs = spark.createDataFrame(rows, DDL).withColumn("_row", F.lit("mine"))
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    taken = {r["source"]: r["n"] for r in mixed.where("_row = 'mine'").groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert taken["a"] == 30 and abs(taken["b"] - 180) <= 8
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
 def test_capped_targets(spark):
     rows = [(1, 1, 10), (2, 2, 1000), (3, 3, 10)]
     sources = spark.createDataFrame(rows, "source_rank int, weight int, source_size long")
@@ -91,6 +102,31 @@ def test_capped_targets(spark):
     assert np.allclose(found, [30, 960, 30])
 
 
+def test_template_lines_go_in_hosts_of_all_sizes(spark):
+    rng = np.random.default_rng(6)
+
+    def words(n, near=""):
+        return " ".join(f"{near}{w}" for w in rng.integers(0, 10**9, n))
+
+    # Made-up pages: a long header and a long footer around own lines, near copies with single words changed, and other pages.
+    header, footer, copied = words(20), words(20), words(150).split()
+    rows = [(i, "\n".join([header, words(18), words(18), words(18), footer]), "a") for i in range(50)]
+    for i in range(1000, 1060):
+        changed = list(copied)
+        changed[int(rng.integers(0, 150))] = "changed"
+        rows.append((i, "\n".join(" ".join(changed[at:at + 15]) for at in range(0, 150, 15)), "a"))
+    rows += [(2000 + i, "copy " * 3 + words(60), "a") for i in range(3)] * 2
+    for others in (0, 20_000):
+        filler = spark.range(10_000, 10_000 + others).select(F.col("id").alias("doc_id"), F.concat_ws(
+            " ", F.lit("other"), F.col("id").cast("string")).alias("text"), F.lit("a").alias("source"))
+        docs = spark.createDataFrame(rows, DDL).unionByName(filler)
+        found = {r["doc_id"]: r["removed_words"] for r in line_rules.judge(docs).where("doc_id < 10000").collect()}
+        assert found == {i: 40 if i < 50 else 0 for i, _, _ in rows}
+    clash = spark.createDataFrame(rows[:50], DDL).withColumn("_row", F.lit("mine"))
+    cleaned = line_rules.apply_rules(clash).collect()
+    assert len(cleaned) == 50 and all(r["_row"] == "mine" and header not in r["text"] for r in cleaned)
+
+
 def _water_filling(sizes, weights, most=3):
     """Targets found by capping one overfull source at a time and sharing the rest again."""
     capped, total = {}, sum(sizes)

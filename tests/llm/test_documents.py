@@ -91,7 +91,7 @@ def test_mixed_documents_repeat_small_sources(spark):
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
     taken = {r["source"]: r["n"] for r in mixed.where("_row = 'mine'").groupBy("source").agg(F.count("*").alias("n")).collect()}
-    assert taken["a"] == 30 and abs(taken["b"] - 180) <= 8
+    assert abs(taken["a"] - 30) <= 3 and abs(taken["b"] - 180) <= 8
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 

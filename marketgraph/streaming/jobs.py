@@ -357,7 +357,8 @@ def start_ingest(lines: DataFrame, output_root: str, checkpoint: str,
     tables = BatchTables(output_root)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = _nonempty(jl.split_lines(batch))
+        numbered = batch if "line_no" in batch.columns else jl.number_lines(batch)
+        kept = _nonempty(jl.split_lines(numbered))
         if kept is None:
             return
         try:

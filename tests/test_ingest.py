@@ -125,3 +125,21 @@ def test_ingest_of_nothing_is_empty(spark, workdir):
     events, quarantine = ingest_lines(lines, workdir)
     assert events.count() == 0 and quarantine.count() == 0
     assert quarantine.columns == ["file_name", "line_no", "line", "reason"]
+
+
+def test_lines_of_a_split_file_keep_their_numbers(spark, workdir):
+    from marketgraph.streaming.sources import landing_lines
+
+    # Made-up lines of very different lengths, empty ones and a missing final line end among them.
+    texts = {f"f{n}.json": [f"{n}-{i} " + "x" * (i * 37 % 900) if i % 9 else "" for i in range(400)] for n in range(3)}
+    for name, lines in texts.items():
+        with open(f"{workdir}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(("\r\n" if name == "f1.json" else "\n").join(lines + ["last"]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = landing_lines(spark, workdir)
+        rows = [(r["file_name"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in read.collect()]
+        assert read.rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(rows) == sorted((name, i, text) for name, lines in texts.items() for i, text in enumerate(lines + ["last"], 1))

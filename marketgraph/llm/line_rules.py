@@ -65,26 +65,28 @@ def _repeat_words(ids: np.ndarray, vocabulary: int) -> int:
     return int(covered.sum())
 
 
-def _mark(ids: np.ndarray, hashes: list[int]) -> int:
-    """Smallest hash of two neighbouring words; of one word, its own hash."""
-    if not len(ids):
+def _mark(own: np.ndarray) -> int:
+    """Smallest hash of two neighbouring words, from the hashes of all words; of one word, its own hash."""
+    if not len(own):
         return 0
-    own = np.array(hashes, np.uint64)[ids]
     both = (own[:-1] ^ own[1:] * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) if len(own) > 1 else own
     return int((both ^ both >> np.uint64(32)).min().view(np.int64))
 
 
 def _measure(texts: list[str]) -> list[list]:
     """Measures, digest and mark of each text, then hash and word count of each of its lines (0 words: no hash)."""
-    numbering = itertools.count()
     numbers: dict[bytes, int] = {}
-    word_hashes: list[int] = []
+    hashes_of = np.zeros(1 << 12, np.uint64)
     rows = []
     for text in texts:
         data = text.encode()
         words = data.split()
-        ids = np.array([numbers[w] if w in numbers else numbers.setdefault(w, next(numbering)) for w in words], np.int64)
-        word_hashes += [xxhash.xxh64_intdigest(w) for w in itertools.islice(numbers, len(word_hashes), None)]
+        new, known = [w for w in dict.fromkeys(words) if w not in numbers], len(numbers)
+        if known + len(new) > len(hashes_of):
+            hashes_of = np.concatenate([hashes_of, np.zeros(known + len(new), np.uint64)])
+        hashes_of[known:known + len(new)] = [xxhash.xxh64_intdigest(w) for w in new]
+        numbers.update(zip(new, itertools.count(known)))
+        ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         lines = data.split(b"\n")
         split = [line.split() for line in lines]
         filled = [line for line, own in zip(lines, split) if own]
@@ -92,7 +94,7 @@ def _measure(texts: list[str]) -> list[list]:
         rows.append((
             len(words), len(b"".join(words).decode()), len(data) - len(data.translate(None, SYMBOLS)),
             len(filled) - len(set(filled)), _repeat_words(ids, len(numbers)),
-            int(np.uint64(xxhash.xxh64_intdigest(data)).view(np.int64)), _mark(ids, word_hashes),
+            int(np.uint64(xxhash.xxh64_intdigest(data)).view(np.int64)), _mark(hashes_of[ids]),
             np.array(hashes, np.uint64).view(np.int64), [len(own) for own in split],
         ))
     return [list(column) for column in zip(*rows)]

@@ -51,9 +51,19 @@ def test_toxicity_model_finds_gapped_insults(spark):
     found = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, model).collect()}
     assert sum((found[i]["score"] >= 0.5) == bool(data[i][1]) for i in range(300, 400)) >= 98
     assert found[900]["score"] < 0.5 and found[900]["witness"] is None
-    gapped = ["you g r o b n i k", "you gr.ob-nik", "a schl_umpf", "GROBNIK"]
-    margins = toxicity._Margins(model).largest(gapped)[0]
-    assert all(model.probability(m) >= 0.5 for m in margins)
+    gapped = ["you g r o b n i k", "you gr.ob-nik", "a schl_umpf", "GROBNIK", "you schlu mpf", "vexw0rt"]
+    assert all(score >= 0.5 for score in model.judge(gapped)[0])
+
+
+def test_toxicity_finds_insults_of_two_words_and_of_three_letters():
+    def insulted(rng, words):
+        # Insults made up for the test.
+        return " ".join([*words[:10], rng.choice(["kuh kopf", "zwx"]), *words[10:]])
+
+    data = _texts(4, 600, insulted)
+    model = toxicity.fit([text for text, _ in data[:450]], [y for _, y in data[:450]])
+    scores = model.judge([text for text, _ in data[450:]])[0]
+    assert sum((score >= 0.5) == bool(y) for score, (_, y) in zip(scores, data[450:])) >= 145
 
 
 def test_toxicity_reads_long_runs_to_their_end():
@@ -63,11 +73,11 @@ def test_toxicity_reads_long_runs_to_their_end():
     assert len(clean) > 5_000
     # Insults made up for the test, in front of, within and after a long run without white space.
     runs = [f"schlumpf_{clean}", f"{clean}_gr.ob-nik_{clean}", f"{clean}schlumpf", f"{clean[:20]}grobnik"]
-    margins = toxicity._Margins(model).largest([*runs, clean])[0]
-    assert [bool(model.probability(m) >= 0.5) for m in margins] == [True] * 4 + [False]
+    assert [score >= 0.5 for score in model.judge([*runs, clean])[0]] == [True] * 4 + [False]
 
 
 def test_toxicity_without_toxic_texts_gives_the_base_rate():
     model = toxicity.fit(["some words", ""], [0, 0])
-    assert toxicity._Margins(model).largest(["x", ""])[1] == ["x", None]
-    assert float(model.probability(0.0)) < 0.5
+    scores, sentences = model.judge(["x", ""])
+    assert sentences == ["x", None]
+    assert scores[0] == scores[1] < 0.5

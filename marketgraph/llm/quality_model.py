@@ -24,6 +24,7 @@ from marketgraph.llm.texts import add_text_columns
 BITS = 20
 VALUE_SCALE = 8.0
 MAX_CACHED_WORDS = 400_000
+LONGEST_CACHED = 64
 MAX_TRAINING_ROWS = 3_000
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -44,19 +45,24 @@ def _shape(word: str) -> str:
             return "a"
         if word.isupper():
             return "A"
-    kinds = ("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c for c in word[:64])
+    kinds = ("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c for c in word)
     return "".join(k for k, _ in itertools.groupby(kinds))
 
 
 class _WordHashes(dict):
-    """Word -> 64 bits: 40 of the word, 24 of its shape. Emptied when full, so memory stays bounded."""
+    """Word -> 64 bits: 40 of the word, 24 of its shape.
+
+    Emptied when full; words over ``LONGEST_CACHED`` characters are hashed anew
+    each time. So memory stays bounded, also for scripts without spaces.
+    """
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
         value = (xxhash.xxh64_intdigest(word.encode()) >> 24 << 24) | (
             xxhash.xxh64_intdigest(_shape(word).encode()) >> 40)
-        self[word] = value
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= MAX_CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 

@@ -31,6 +31,26 @@ def test_quality_model_separates_held_out_texts(spark):
     assert found[900] == found[901] and 0 <= found[900] <= 1
 
 
+def test_quality_features_read_long_words_to_their_end():
+    long = "ab" * 200
+    shapes = [quality_model.features([text])[0][0, 1] for text in (long, f"{long}#", f"{long}#A")]
+    assert len(set(shapes)) == 3
+    assert long not in quality_model._HASHES
+
+
+def test_quality_features_match_a_plain_version():
+    text = "One two two THREE4 x&& one"
+    words = text.split()
+    slots, starts, counts = quality_model.features(["", text])
+    assert counts.tolist() == [0, 6] and starts.tolist() == [0, 0]
+    for column in (0, 2):  # words, and pairs of neighbours
+        plain = words if column == 0 else list(zip(words, [*words[1:], None]))
+        same = [[a == b for b in plain] for a in plain]
+        assert (slots[:, column][:, None] == slots[:, column]).tolist() == same
+    repeats = slots[:, 4] == slots[1, 4]
+    assert repeats.tolist() == [False, True, False, False, False, False]
+
+
 def test_quality_model_without_labels_or_rows(spark):
     docs = spark.createDataFrame([], DOCS)
     model = quality_model.train(docs, spark.createDataFrame([], "doc_id long, quality int"), "quality")

@@ -40,9 +40,11 @@ DECAY = 0.6
 WINDOW = 12
 BITS = 20
 MAX_TRAINING_ROWS = 3_000
-LANDMARKS = 384
-INSERTIONS = 4
+LANDMARKS = 256
+INSERTIONS = 2
 WITNESSES = 4
+# Witnesses that one fit of the SVM learns from; of more, a seeded sample is taken.
+MAX_WITNESSES = 1_200
 # Symbols that are scored at a time; a text's working memory doesn't grow with its length.
 BLOCK = 1 << 16
 # Length of a subsequence -> symbols within which it must lie.
@@ -204,6 +206,7 @@ def _with_insertions(sentences: np.ndarray) -> np.ndarray:
 def _fit_sentences(witnesses: np.ndarray, clean: np.ndarray) -> ToxicityModel:
     """SVM on witnesses against clean sentences, through landmarks drawn from both."""
     rng = np.random.default_rng(0)
+    witnesses = witnesses[rng.permutation(len(witnesses))[:MAX_WITNESSES]]
     distinct = np.unique(witnesses, axis=0)
     chosen = distinct[rng.permutation(len(distinct))[:LANDMARKS * 3 // 4]]
     landmarks = np.unique(np.vstack([chosen, clean[rng.permutation(len(clean))[:LANDMARKS - len(chosen)]]]), axis=0)
@@ -290,7 +293,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 2) -> ToxicityModel:
     if not suspects or not clean:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, np.zeros(2), np.full(2, np.log(rate / (1 - rate))))
     rng = np.random.default_rng(1)
-    against = [_sentences(s, rng.integers(0, len(s) - WINDOW - _SPAN + 1, 3)) for s in clean]
+    against = [_sentences(s, rng.integers(0, len(s) - WINDOW - _SPAN + 1, 1)) for s in clean]
     witnesses = np.vstack([_sentences(s, places) for s, places in suspects])
     for _ in range(rounds):
         model = _fit_sentences(witnesses, np.unique(np.vstack(against), axis=0))

@@ -143,3 +143,11 @@ def test_lines_of_a_split_file_keep_their_numbers(spark, workdir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(rows) == sorted((name, i, text) for name, lines in texts.items() for i, text in enumerate(lines + ["last"], 1))
+
+
+def test_filtered_results_parse_each_line_once(spark):
+    lines = spark.createDataFrame([("a.json", 1, "{}")], "file_name string, line_no int, line string")
+    split = jl.split_lines(lines)
+    for rows in (jl.valid_rows(split), jl.rejected_rows(split), jl.parse_lines(lines).where("user_id is not null")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.count("parsejson") + plan.count("parse_json") == 1

@@ -11,7 +11,8 @@ from marketgraph.plans.common import VALID_EVENTS_SQL, events_of
 
 def window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute windows sliding every 30 s: counts, exact prices, exact distinct users and sellers."""
-    return w.window_metrics(events_of(spark, tables_dir), config.WINDOW_LENGTH, config.WINDOW_SLIDE, exact=True)
+    return w.window_metrics(events_of(spark, tables_dir), config.WINDOW_LENGTH, config.WINDOW_SLIDE, exact=True,
+                            by_group=True)
 
 
 def window_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

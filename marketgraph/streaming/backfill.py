@@ -34,7 +34,7 @@ from marketgraph.functions.sketches import approx_distinct
 from marketgraph.operators import components as cc
 from marketgraph.operators import graph as g
 from marketgraph.operators.ordering import exclusive_running_max, sequence_numbers
-from marketgraph.operators.windows import window_column
+from marketgraph.operators.windows import is_first, window_column
 from marketgraph.session import scratch_dir
 from marketgraph.sources.events import EVENT_FIELDS, is_valid
 
@@ -145,8 +145,10 @@ def stream_window_metrics(events: DataFrame, exact: bool = False,
     acc = _accepted(events, max_files)
     price = exact_price(F.col("price"))
     if exact:
-        distinct = [F.count_distinct("user_id").alias("unique_users"),
-                    F.count_distinct("seller_id").alias("active_sellers")]
+        # Short windows keep groups small: one shuffle of the rows serves both distinct counts.
+        acc = acc.select(*GROUP, "window_end", "user_id", "seller_id", "price").repartition(*GROUP).select(
+            "*", is_first(GROUP, "user_id").alias("_user"), is_first(GROUP, "seller_id").alias("_seller"))
+        distinct = [F.count_if("_user").alias("unique_users"), F.count_if("_seller").alias("active_sellers")]
         names = ["unique_users", "active_sellers"]
     else:
         distinct = [approx_distinct("user_id").alias("unique_users_approx"),

@@ -6,6 +6,7 @@ import pytest
 
 from marketgraph.operators.windows import window_metrics
 from marketgraph.sources.events import LISTING_EVENTS_SCHEMA
+from marketgraph.streaming import backfill
 from tests.helpers import ts
 
 
@@ -27,3 +28,7 @@ def _shuffles_by_actor(df) -> list[str]:
 
 def test_window_metrics_are_shuffled_once(events):
     assert _plan(window_metrics(events, by_group=True)).count("Exchange hashpartitioning") == 1
+
+
+def test_exact_stream_metrics_are_not_shuffled_by_user(events):
+    assert not _shuffles_by_actor(backfill.stream_window_metrics(events, exact=True))

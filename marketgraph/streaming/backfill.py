@@ -172,31 +172,19 @@ def stream_metrics_changelog(events: DataFrame, max_files: int = config.MAX_FILE
     """Per micro-batch, the running values of every window group it changed (exact distinct counts).
 
     A user (seller) counts from the first batch in which it reached the
-    group: one aggregate over users and sellers tagged by kind finds those
-    first batches. Raw rows and first sightings then meet in a single
-    aggregate per (group, batch), whose partial stage pre-aggregates before
-    the shuffle and treats null keys as equal, and the running totals are a
-    window over each group's few batches.
+    group. Short windows keep groups small, so the rows are shuffled once, to
+    their groups; first sightings, sums and running totals are all found there.
     """
-    acc = _written(_accepted(events, max_files).select(
-        *GROUP, "window_end", "batch_id", "user_id", "seller_id", "price"), "changelog-accepted")
     keys = [*GROUP, "batch_id"]
-    seen = acc.select(*GROUP, "batch_id", F.lit("u").alias("kind"), F.col("user_id").alias("who")).unionByName(
-        acc.select(*GROUP, "batch_id", F.lit("s").alias("kind"), F.col("seller_id").alias("who")))
-    firsts = seen.groupBy(*GROUP, "kind", "who").agg(F.min("batch_id").alias("batch_id"))
+    acc = _accepted(events, max_files).select(*keys, "window_end", "user_id", "seller_id", "price").repartition(*GROUP)
     price = exact_price(F.col("price"))
-    rows = acc.select(*keys, "window_end", F.lit(1).alias("_count"), price.alias("_p"),
-                      F.lit(0).alias("_new_users"), F.lit(0).alias("_new_sellers"))
-    first_rows = firsts.select(*keys, F.lit(None).cast("timestamp").alias("window_end"), F.lit(0).alias("_count"),
-                               F.lit(None).cast(PRICE_DECIMAL).alias("_p"),
-                               (F.col("kind") == "u").cast("int").alias("_new_users"),
-                               (F.col("kind") == "s").cast("int").alias("_new_sellers"))
-    per_batch = rows.unionByName(first_rows).groupBy(*keys).agg(
+    per_batch = acc.select("*", is_first(GROUP, "user_id", "batch_id").alias("_user"),
+                           is_first(GROUP, "seller_id", "batch_id").alias("_seller")).groupBy(*keys).agg(
         F.max("window_end").alias("window_end"),
-        F.sum("_count").alias("_count"),
-        F.sum("_p").alias("_s"), F.count("_p").alias("_n"),
-        F.sum("_new_users").alias("_new_users"),
-        F.sum("_new_sellers").alias("_new_sellers"),
+        F.count(F.lit(1)).alias("_count"),
+        F.sum(price).alias("_s"), F.count(price).alias("_n"),
+        F.count_if("_user").alias("_new_users"),
+        F.count_if("_seller").alias("_new_sellers"),
     )
     upto = Window.partitionBy(*GROUP).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     running = per_batch.select(

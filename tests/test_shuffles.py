@@ -32,3 +32,7 @@ def test_window_metrics_are_shuffled_once(events):
 
 def test_exact_stream_metrics_are_not_shuffled_by_user(events):
     assert not _shuffles_by_actor(backfill.stream_window_metrics(events, exact=True))
+
+
+def test_changelog_is_not_shuffled_by_user(events):
+    assert not _shuffles_by_actor(backfill.stream_metrics_changelog(events))

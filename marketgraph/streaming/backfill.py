@@ -29,13 +29,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketgraph import config
-from marketgraph.functions.money import PRICE_DECIMAL, exact_price, rounded_mean, rounded_total
+from marketgraph.functions.money import exact_price, rounded_mean, rounded_total
 from marketgraph.functions.sketches import approx_distinct
 from marketgraph.operators import components as cc
 from marketgraph.operators import graph as g
 from marketgraph.operators.ordering import exclusive_running_max, sequence_numbers
 from marketgraph.operators.windows import is_first, window_column
-from marketgraph.session import scratch_dir
 from marketgraph.sources.events import EVENT_FIELDS, is_valid
 
 GROUP = ["window_start", "product_cat", "action_type"]
@@ -54,12 +53,6 @@ def file_batches(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGE
                            F.floor(F.col("file_seq") / F.lit(max_files)).cast("long").alias("batch_id"))
 
 
-def batched_events(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Valid events with the micro-batch that reads them."""
-    batches = file_batches(events, max_files).select("source_file", "batch_id")
-    return events.where(is_valid()).join(batches, "source_file")
-
-
 def batch_watermarks(batches: DataFrame, delay_seconds: int = config.WATERMARK_DELAY_SECONDS,
                      batches_behind: int = 1) -> DataFrame:
     """``(batch_id, watermark)`` of the batches of :func:`file_batches`, from event times ``batches_behind`` or more before.
@@ -132,13 +125,6 @@ def _accepted(events: DataFrame, max_files: int) -> DataFrame:
     return window_assignments(events, max_files).where(F.col("accepted"))
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the session's checkpoint folder and read it back, so it is computed once."""
-    path = f"{scratch_dir(df.sparkSession, name)}/rows"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def stream_window_metrics(events: DataFrame, exact: bool = False,
                           max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Current value of every window group after the whole stream (update mode, watermark applied)."""
@@ -243,10 +229,14 @@ def delay_targets(delays: DataFrame, per_10000: tuple[int, ...] = (9000, 9900, 9
 
 
 def last_batch_events(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Valid rows of the last micro-batch holding one: what the batch-scope graph job last wrote."""
-    batched = batched_events(events, max_files)
-    last = batched.agg(F.max("batch_id").alias("batch_id")).where(F.col("batch_id").isNotNull())
-    return batched.join(F.broadcast(last), "batch_id", "left_semi")
+    """Valid rows of the last micro-batch holding one: what the batch-scope graph job last wrote.
+
+    Its few files are found first, so the events are only filtered, not shuffled.
+    """
+    batches = file_batches(events, max_files)
+    last = batches.where(F.col("latest_event").isNotNull()).agg(F.max("batch_id").alias("batch_id"))
+    files = batches.join(F.broadcast(last), "batch_id", "left_semi").select("source_file")
+    return events.where(is_valid()).join(F.broadcast(files), "source_file", "left_semi")
 
 
 def last_batch_graph(events: DataFrame, max_files: int = config.MAX_FILES_PER_TRIGGER) -> g.Graph:

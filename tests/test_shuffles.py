@@ -36,3 +36,12 @@ def test_exact_stream_metrics_are_not_shuffled_by_user(events):
 
 def test_changelog_is_not_shuffled_by_user(events):
     assert not _shuffles_by_actor(backfill.stream_metrics_changelog(events))
+
+
+def test_last_batch_is_found_without_shuffling_events(spark, events):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(backfill.last_batch_events(events))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -95,6 +95,23 @@ def test_random_graphs_match_union_find(spark, pairs, lonely):
     assert _components(spark, ids, edges) == _union_find(ids, edges)
 
 
+def test_rounds_compare_numbers_instead_of_texts(spark, monkeypatch):
+    kept, step = [], cc.RoundTables.step
+
+    def recorded(self, df, number, name):
+        kept.extend(df.select([c for c in df.columns if c in ("u", "v", "m")]).dtypes)
+        return step(self, df, number, name)
+
+    monkeypatch.setattr(cc.RoundTables, "step", recorded)
+    assert _components(spark, ["é"], [("z", "é"), ("b", "z"), ("c", "d")]) == {"é": "b", "z": "b", "b": "b", "c": "c", "d": "c"}
+    assert {kind for _, kind in kept} == {"bigint"}
+
+
+def test_ids_with_the_same_number_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(cc, "id_number", lambda column: F.length(column).cast("long"))
+    assert _components(spark, ["e"], [("a", "bb"), ("c", "dd")]) == {"a": "a", "bb": "a", "c": "c", "dd": "c", "e": "e"}
+
+
 def test_hub_join_is_split(spark):
     """A star around one vertex: the join of its pairs runs in several tasks, and the result is one component."""
     edges = spark.range(0, 400_000, 1, 8).select(F.lit("b").alias("src"), F.md5(F.concat(F.lit("c"), F.col("id"))).alias("dst"))

@@ -30,12 +30,8 @@ class Graph:
     edges: DataFrame  # src, dst, relationship
 
 
-def build_vertices(events: DataFrame) -> DataFrame:
-    """Distinct ``(id, type, label)`` rows of users, sellers and listings, in one scan.
-
-    The three projections are expanded row-wise and deduplicated by one
-    aggregate; the partial aggregate before the shuffle collapses hot ids.
-    """
+def vertex_rows(events: DataFrame) -> DataFrame:
+    """``(id, type, label)`` of each event's user, seller and listing, repeats included."""
     triples = F.array(
         F.struct(F.col("user_id").alias("id"), F.lit(config.USER).alias("type"),
                  F.col("user_city").alias("label")),
@@ -44,7 +40,16 @@ def build_vertices(events: DataFrame) -> DataFrame:
         F.struct(F.col("product_id").alias("id"), F.lit(config.PRODUCT).alias("type"),
                  F.col("product_cat").alias("label")),
     )
-    return events.select(F.inline(triples)).distinct()
+    return events.select(F.inline(triples))
+
+
+def build_vertices(events: DataFrame) -> DataFrame:
+    """Distinct ``(id, type, label)`` rows of users, sellers and listings, in one scan.
+
+    The three projections are expanded row-wise and deduplicated by one
+    aggregate; the partial aggregate before the shuffle collapses hot ids.
+    """
+    return vertex_rows(events).distinct()
 
 
 def action_edges(events: DataFrame) -> DataFrame:

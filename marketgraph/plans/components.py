@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketgraph import config
 from marketgraph.operators import components as cc
-from marketgraph.operators.graph import event_links
-from marketgraph.plans.common import GRAPH_SQL, VALID_EVENTS_SQL, events_of, graph_of, write_table
+from marketgraph.operators.graph import build_edges, event_links, vertex_rows
+from marketgraph.plans.common import GRAPH_SQL, VALID_EVENTS_SQL, events_of, write_table
 
 
 def _components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ SELECT count(DISTINCT component) AS component_count, count(*) AS vertex_count FR
 
 def component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per component: distinct vertices, users, sellers, listings and edge rows."""
-    graph = graph_of(spark, tables_dir)
-    return cc.component_sizes(_components(spark, tables_dir), graph.vertices, graph.edges)
+    events = events_of(spark, tables_dir)
+    return cc.component_sizes(_components(spark, tables_dir), vertex_rows(events), build_edges(events))
 
 
 COMPONENT_SIZES_SQL = f"""WITH RECURSIVE {_COMPONENTS_SQL},

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketgraph.operators import components as cc
+from marketgraph.plans.components import component_sizes
 
 EDGE_DDL = "src string, dst string"
 
@@ -86,6 +87,16 @@ def test_component_count_and_sizes(spark):
     assert sizes == {"p1": (3, 1, 1, 1, 3), "p2": (2, 1, 0, 1, 1)}
 
 
+def test_component_sizes_group_vertices_once(spark, workdir):
+    """Labels play no part in the sizes, so vertex rows are not made distinct by label first."""
+    spark.sql("""SELECT timestamp'2026-01-01' AS event_time, 'u' AS user_id, city AS user_city, 'p' AS product_id, 'c' AS product_cat,
+        's' AS seller_id, 'AIME' AS action_type, 1.0D AS price, 'f' AS source_file, timestamp'2026-01-01' AS arrival_time
+        FROM VALUES ('x'), ('y'), (null) AS t(city)""").write.parquet(f"{workdir}/listing_events.parquet")
+    sizes = component_sizes(spark, workdir)
+    assert [tuple(r) for r in sizes.collect()] == [("p", 3, 1, 1, 1, 4)]
+    assert "user_city" not in sizes._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), max_size=60),
        st.lists(st.integers(0, 40), max_size=10))

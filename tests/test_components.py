@@ -123,6 +123,17 @@ def test_ids_with_the_same_number_stay_apart(spark, monkeypatch):
     assert _components(spark, ["e"], [("a", "bb"), ("c", "dd")]) == {"a": "a", "bb": "a", "c": "c", "dd": "c", "e": "e"}
 
 
+def test_tasks_pass_on_one_pair_per_vertex(spark, monkeypatch):
+    """Repeated links between few vertices leave their task as one pair per vertex, also when it works in many chunks."""
+    monkeypatch.setattr(cc, "CHUNK_BYTES", 20_000)
+    links = spark.range(0, 50_000, 1, 2).selectExpr(
+        "concat('u', id % 50) AS src", "if(id % 97 = 0, null, concat('p', id % 10)) AS dst")
+    stars = cc.local_stars(links)
+    assert stars.count() == 2 * 60
+    found = {r["id"]: r["component"] for r in cc.connected_components(None, links).collect()}
+    assert found == _union_find([], {tuple(r) for r in links.where("dst IS NOT NULL").distinct().collect()})
+
+
 def test_hub_join_is_split(spark):
     """A star around one vertex: the join of its pairs runs in several tasks, and the result is one component."""
     edges = spark.range(0, 400_000, 1, 8).select(F.lit("b").alias("src"), F.md5(F.concat(F.lit("c"), F.col("id"))).alias("dst"))

@@ -81,3 +81,23 @@ def test_labels_get_one_spelling(spark):
     assert Counter(map(tuple, cleaned.select("user_city", "action_type").collect())) == Counter(
         (city, "AIME" if i % 2 else "Partage") for i, city in enumerate(expected))
     assert sorted_rows(labels.standardize(cleaned, labels.spellings(cleaned))) == sorted_rows(cleaned)
+
+
+def test_frequent_labels_are_looked_up_without_a_shuffle(spark, workdir, monkeypatch):
+    # Made-up spellings: one city has most events.
+    events = spark.range(0, 3_000, 1, 4).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'Nice' WHEN id % 3 = 1 THEN null ELSE concat(' Town ', id % 40) END AS user_city",
+        "'Flat' AS product_cat", "'aime' AS action_type")
+    labels.spellings(events).write.parquet(f"{workdir}/spellings")
+    stored = spark.read.parquet(f"{workdir}/spellings")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = labels.standardize(events, stored)
+        assert "SortMergeJoin" not in cleaned._jdf.queryExecution().executedPlan().toString()
+        expected = sorted_rows(events.selectExpr("trim(user_city) AS user_city", "product_cat", "'AIME' AS action_type"))
+        assert sorted_rows(cleaned) == expected
+        monkeypatch.setattr(labels, "COMMON_TEXTS", 1)  # the other cities take the way of rare texts
+        assert sorted_rows(labels.standardize(events, stored)) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -101,3 +101,12 @@ def test_frequent_labels_are_looked_up_without_a_shuffle(spark, workdir, monkeyp
         assert sorted_rows(labels.standardize(events, stored)) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_many_batches_are_written_by_several_tasks(spark, workdir):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id % 40 AS batch_id", "cast(id AS string) AS id")
+    tables = BatchTables(workdir)
+    tables.write_batches({"degrees": rows.groupBy("batch_id", "id").count()}, list(range(40)))
+    written = spark.read.parquet(tables.path("degrees")).selectExpr("batch_id", "_metadata.file_name AS file")
+    tasks = {r["file"].split("-")[1] for r in written.select("file").distinct().collect()}
+    assert written.count() == 400 and len(tasks) > 1

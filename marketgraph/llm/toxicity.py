@@ -107,14 +107,13 @@ def _slots(symbols: np.ndarray, patterns: list[int] | None = None) -> list[np.nd
     size = symbols.shape[-1] - _SPAN + 1
     at = [symbols[..., k:k + size].astype(np.uint32) for k in range(_SPAN)]
     hashed = {(0,): at[0] + np.uint32(1)}
-
-    def of(pattern):
-        if pattern not in hashed:
-            hashed[pattern] = of(pattern[:-1]) * np.uint32(0x01000193) + at[pattern[-1]]
-        return hashed[pattern]
-
     chosen = _PATTERNS if patterns is None else [_PATTERNS[i] for i in patterns]
-    return [(of(p) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS) for p in chosen]
+    # A loop, as a function that calls itself would keep these arrays until the next garbage collection.
+    for pattern in chosen:
+        for length in range(2, len(pattern) + 1):
+            if pattern[:length] not in hashed:
+                hashed[pattern[:length]] = hashed[pattern[:length - 1]] * np.uint32(0x01000193) + at[pattern[length - 1]]
+    return [(hashed[p] * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS) for p in chosen]
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
+import numpy as np
+
 from marketgraph.llm import quality_model, toxicity
 
 DOCS = "doc_id long, text string, score string"
@@ -101,3 +104,14 @@ def test_toxicity_without_toxic_texts_gives_the_base_rate():
     scores, sentences = model.judge(["x", ""])
     assert sentences == ["x", None]
     assert scores[0] == scores[1] < 0.5
+
+
+def test_toxicity_frees_the_memory_of_each_text_at_once():
+    model = toxicity.ToxicityModel(np.zeros(1 << toxicity.BITS, np.float32), 0.0, np.ones(2), np.zeros(2))
+    gc.collect()
+    gc.disable()
+    try:
+        model.judge(["a few words"] * 20)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()

@@ -9,9 +9,8 @@ from marketgraph.operators.components import connected_components
 from marketgraph.operators.windows import window_metrics
 from marketgraph.plans.common import GRAPH_TABLES_SQL
 from marketgraph.plans.components import REACH_SQL
-from marketgraph.plans.ingest import PARSED_LINES_SQL, read_event_lines
+from marketgraph.plans.ingest import PARSED_LINES_SQL, ingest_lines, read_event_lines
 from marketgraph.session import scratch_dir
-from marketgraph.sources import json_lines as jl
 from marketgraph.streaming.jobs import read_output
 from marketgraph.streaming.sinks import BatchTables
 
@@ -30,9 +29,10 @@ def backfill_outputs(spark: SparkSession, tables_dir: str, output_dir: str | Non
         tables.write(rows, name, 0)
         return read_output(spark, root, name).drop("batch_id")
 
-    lines = jl.split_lines(read_event_lines(spark, tables_dir))
-    events = written(jl.valid_rows(lines), "events")
-    written(jl.rejected_rows(lines), "quarantine")
+    # Parsing takes longest, so the parsed lines are written once and both tables are made from them.
+    valid, rejected = ingest_lines(read_event_lines(spark, tables_dir))
+    tables.write_batch({"events": valid, "quarantine": rejected}, 0)
+    events = read_output(spark, root, "events").drop("batch_id")
     written(window_metrics(events), "metrics")
     vertices = written(g.build_vertices(events), "vertices")
     edges = written(g.build_edges(events), "edges")
